@@ -46,12 +46,12 @@ HALF_SECOND = 500_000
 
 # Output record layout shared by the batch replay and the stream.
 OUTPUT_FIELDS = (
-    ("kind", "string"),          # token | consult | applied | ignored | reject | session
+    ("kind", "string"),          # token | consult | applied | ignored | reject | notify | session
     ("session_id", "bigint"),    # id of the session (its first open_session command), once opened
     ("cmd_id", "bigint"),        # command behind the row
     ("ts_us", "bigint"),         # command time; token: created_at; consult: recorded_at; session: opened_at
     ("action", "string"),
-    ("reason", "string"),        # reject or ignore reason
+    ("reason", "string"),        # reject or ignore reason; notify: two_ahead | your_turn
     ("token_id", "bigint"),
     ("token_number", "int"),
     ("status", "string"),
@@ -101,8 +101,8 @@ class SessionQueue:
     __slots__ = (
         "seed", "opened", "session_id", "opened_us", "closes", "first_close_us", "close_us",
         "avg", "mode", "issued", "done_count", "recent", "recent_sum",
-        "ids", "status", "qorder", "created", "called", "origin", "by_number",
-        "live", "base", "serving", "last_key",
+        "ids", "status", "qorder", "created", "called", "origin", "by_number", "by_id",
+        "live", "base", "serving", "last_key", "notified",
     )
 
     def __init__(self, seed: int):
@@ -127,11 +127,13 @@ class SessionQueue:
         self.called = []
         self.origin = []
         self.by_number = {}
+        self.by_id = {}
         # Live tokens by number; the serving token, when there is one, is first.
         self.live = []
         self.base = 1
         self.serving = -1
         self.last_key = None
+        self.notified = []  # per token: whether its 'two ahead' notice was emitted
 
     # -- helpers ---------------------------------------------------------
     def _position(self, i: int) -> int:
@@ -143,7 +145,25 @@ class SessionQueue:
     def _token_row(self, i: int, done_us):
         return _row(kind="token", token_id=self.ids[i], token_number=i + 1, status=self.status[i],
                     queue_order=self.qorder[i], ts_us=self.created[i], called_us=self.called[i],
-                    done_us=done_us, ref_id=self.origin[i])
+                    done_us=done_us, ref_id=self.origin[i], cmd_id=self.patient_cmd(i))
+
+    def patient_cmd(self, i: int) -> int:
+        """The add command that brought token i's patient (followed back through requeues)."""
+        o = self.origin[i]
+        while o is not None:
+            i = self.by_id[o]
+            o = self.origin[i]
+        return self.ids[i]
+
+    def _notices(self, ts: int):
+        """'two_ahead' for waiting tokens that just came within two places of the head."""
+        out = []
+        for i in self.live[:3]:
+            if not self.notified[i] and self.status[i] == "waiting":
+                self.notified[i] = True
+                out.append(_row(kind="notify", cmd_id=self.patient_cmd(i), ts_us=ts, token_id=self.ids[i],
+                                token_number=i + 1, reason="two_ahead"))
+        return out
 
     def _issue(self, token_id: int, ts: int, origin):
         i = len(self.ids)
@@ -157,6 +177,8 @@ class SessionQueue:
         self.called.append(None)
         self.origin.append(origin)
         self.by_number[i + 1] = i
+        self.by_id[token_id] = i
+        self.notified.append(False)
         self.live.append(i)
         self.issued += 1
         return i, pos
@@ -179,6 +201,8 @@ class SessionQueue:
         self.last_key = key
 
         out = self._apply(cmd_id, ts, action, token_number, seconds, has_name)
+        if self.live and out and out[-1][0] == "applied":
+            out.extend(self._notices(ts))
         sid = self.session_id
         if sid is not None:
             for r in out:
@@ -231,6 +255,8 @@ class SessionQueue:
                 self.called[h] = ts
                 self.serving = h
                 called_id, called_no = self.ids[h], h + 1
+                out.append(_row(kind="notify", cmd_id=self.patient_cmd(h), ts_us=ts, token_id=called_id,
+                                token_number=called_no, reason="your_turn"))
                 if self.mode == "auto" and self.recent:
                     self.avg = mean_half_up(self.recent_sum, len(self.recent))
             out.append(_row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=called_id,
@@ -323,7 +349,7 @@ class SessionQueue:
     # -- state for streaming -------------------------------------------------
     def to_json(self) -> str:
         return json.dumps({s: (list(getattr(self, s)) if s == "recent" else getattr(self, s))
-                           for s in self.__slots__ if s != "by_number"})
+                           for s in self.__slots__ if s not in ("by_number", "by_id")})
 
     @classmethod
     def from_json(cls, text: str) -> "SessionQueue":
@@ -337,4 +363,5 @@ class SessionQueue:
             else:
                 setattr(q, k, v)
         q.by_number = {n + 1: n for n in range(len(q.ids))}
+        q.by_id = {t: n for n, t in enumerate(q.ids)}
         return q
