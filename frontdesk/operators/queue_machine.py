@@ -70,6 +70,7 @@ OUTPUT_FIELDS = (
     ("first_close_us", "bigint"),
     ("close_us", "bigint"),
     ("active", "boolean"),
+    ("patient_cmd", "bigint"),   # the add command that brought the token's patient
 )
 OUTPUT_NAMES = tuple(n for n, _ in OUTPUT_FIELDS)
 OUTPUT_DDL = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
@@ -145,7 +146,7 @@ class SessionQueue:
     def _token_row(self, i: int, done_us):
         return _row(kind="token", token_id=self.ids[i], token_number=i + 1, status=self.status[i],
                     queue_order=self.qorder[i], ts_us=self.created[i], called_us=self.called[i],
-                    done_us=done_us, ref_id=self.origin[i], cmd_id=self.patient_cmd(i))
+                    done_us=done_us, ref_id=self.origin[i], patient_cmd=self.patient_cmd(i))
 
     def patient_cmd(self, i: int) -> int:
         """The add command that brought token i's patient (followed back through requeues)."""
@@ -161,8 +162,8 @@ class SessionQueue:
         for i in self.live[:3]:
             if not self.notified[i] and self.status[i] == "waiting":
                 self.notified[i] = True
-                out.append(_row(kind="notify", cmd_id=self.patient_cmd(i), ts_us=ts, token_id=self.ids[i],
-                                token_number=i + 1, reason="two_ahead"))
+                out.append(_row(kind="notify", cmd_id=self.ids[i], ts_us=ts, token_id=self.ids[i],
+                                token_number=i + 1, reason="two_ahead", patient_cmd=self.patient_cmd(i)))
         return out
 
     def _issue(self, token_id: int, ts: int, origin):
@@ -229,7 +230,7 @@ class SessionQueue:
                 return reject("missing_name")
             i, pos = self._issue(cmd_id, ts, None)
             return [_row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=cmd_id,
-                         token_number=i + 1, queue_order=pos, waiting=self._waiting_count())]
+                         token_number=i + 1, queue_order=pos, waiting=self._waiting_count(), patient_cmd=cmd_id)]
 
         if action == "call_next":
             out = []
@@ -255,12 +256,13 @@ class SessionQueue:
                 self.called[h] = ts
                 self.serving = h
                 called_id, called_no = self.ids[h], h + 1
-                out.append(_row(kind="notify", cmd_id=self.patient_cmd(h), ts_us=ts, token_id=called_id,
-                                token_number=called_no, reason="your_turn"))
+                out.append(_row(kind="notify", cmd_id=cmd_id, ts_us=ts, token_id=called_id,
+                                token_number=called_no, reason="your_turn", patient_cmd=self.patient_cmd(h)))
                 if self.mode == "auto" and self.recent:
                     self.avg = mean_half_up(self.recent_sum, len(self.recent))
             out.append(_row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=called_id,
                             token_number=called_no, ref_id=prev_id, duration=prev_dur,
+                            patient_cmd=self.patient_cmd(self.serving) if called_id is not None else None,
                             avg=self.avg if called_id is not None else None,
                             waiting=self._waiting_count()))
             return out
@@ -281,7 +283,8 @@ class SessionQueue:
                 self.qorder[i] = pos
                 return [self._token_row(i, ts),
                         _row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=self.ids[i],
-                             token_number=i + 1, queue_order=pos, waiting=self._waiting_count())]
+                             token_number=i + 1, queue_order=pos, waiting=self._waiting_count(),
+                             patient_cmd=self.patient_cmd(i))]
             if action == "no_show":
                 if st != "serving":
                     return reject("not_serving")
@@ -291,13 +294,14 @@ class SessionQueue:
                 self.status[i] = "no_show"
                 return [self._token_row(i, ts),
                         _row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=self.ids[i],
-                             token_number=i + 1, queue_order=self.qorder[i], waiting=self._waiting_count())]
+                             token_number=i + 1, queue_order=self.qorder[i], waiting=self._waiting_count(),
+                             patient_cmd=self.patient_cmd(i))]
             if st in ("waiting", "serving"):
                 return reject("still_queued")
             j, pos = self._issue(cmd_id, ts, self.ids[i])
             return [_row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=cmd_id,
                          token_number=j + 1, queue_order=pos, ref_id=self.ids[i],
-                         waiting=self._waiting_count())]
+                         waiting=self._waiting_count(), patient_cmd=self.patient_cmd(j))]
 
         if action == "set_avg_time":
             if seconds is None or seconds <= 0:

@@ -2,10 +2,10 @@
 
 Plan: scan commands -> join the clinic (time zone, seed) -> hash-partition on
 (clinic_id, session_date) -> sort each partition by (session, ts, cmd_id) ->
-stream every session's rows through ``SessionQueue`` with the iterator form of
-``applyInPandas``.  That is one shuffle of the log.  A session is consumed in
-Arrow batches, so a very large clinic-day is replayed in memory bounded by its
-live queue, not by its length; finished tokens are emitted as they finish.
+stream each partition's sessions, one after another, through ``SessionQueue``
+with ``mapInPandas``.  That is one shuffle of the log.  Rows arrive in Arrow
+batches, so a very large clinic-day is replayed in memory bounded by its live
+queue, not by its length; finished tokens are emitted as they finish.
 
 The result is one tagged table of effects (``kind`` column); the views below
 turn it into tokens, sessions, the consultation log, rejects and the applied
@@ -16,8 +16,6 @@ once (``materialize``) instead of replaying again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import Any
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,46 +51,69 @@ def with_session_key(commands: DataFrame, clinics: DataFrame) -> DataFrame:
     )
 
 
-def _replay_group(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    clinic_id, session_date = key
+def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay a partition whose rows are sorted by (clinic_id, session_date, ts, cmd_id).
+
+    Sessions are contiguous runs of rows; the queue state is reset at each
+    session boundary, so one Python worker streams through many sessions with
+    no per-session overhead.
+    """
     queue = None
+    key = None
+    rows: list = []
+    keys: list = []
 
-    def frame(rows):
+    def flush():
+        if not rows:
+            return None
         out = pd.DataFrame.from_records(rows, columns=OUTPUT_NAMES)
-        out.insert(0, "session_date", session_date)
-        out.insert(0, "clinic_id", clinic_id)
+        out.insert(0, "session_date", [k[1] for k in keys])
+        out.insert(0, "clinic_id", [k[0] for k in keys])
+        rows.clear()
+        keys.clear()
         return out
 
     for b in batches:
-        if b.empty:
-            continue
-        if queue is None:
-            queue = SessionQueue(int(b["seed"].iloc[0]))
-        rows = []
-        apply = queue.apply
-        for cmd, ts, act, tok, sec, has_name in zip(
-            b["cmd_id"].tolist(), b["ts_us"].tolist(), b["action"].tolist(),
-            b["token_number"].tolist(), b["seconds"].tolist(), b["has_name"].tolist(),
+        for cid, day, cmd, ts, act, tok, sec, has_name, seed in zip(
+            b["clinic_id"].tolist(), b["session_date"].tolist(), b["cmd_id"].tolist(), b["ts_us"].tolist(),
+            b["action"].tolist(), b["token_number"].tolist(), b["seconds"].tolist(), b["has_name"].tolist(),
+            b["seed"].tolist(),
         ):
-            rows.extend(apply(cmd, ts, act,
-                              None if tok == MISSING_INT else tok,
-                              None if sec == MISSING_INT else sec,
-                              has_name))
-        if rows:
-            yield frame(rows)
+            k = (cid, day)
+            if k != key:
+                if queue is not None:
+                    done = queue.finish()
+                    rows.extend(done)
+                    keys.extend([key] * len(done))
+                queue = SessionQueue(seed)
+                key = k
+            out = queue.apply(cmd, ts, act, None if tok == MISSING_INT else tok,
+                              None if sec == MISSING_INT else sec, has_name)
+            if out:
+                rows.extend(out)
+                keys.extend([k] * len(out))
+        f = flush()
+        if f is not None:
+            yield f
     if queue is not None:
-        rows = queue.finish()
-        if rows:
-            yield frame(rows)
+        done = queue.finish()
+        rows.extend(done)
+        keys.extend([key] * len(done))
+    f = flush()
+    if f is not None:
+        yield f
 
 
-def replay(keyed_commands: DataFrame, as_of=None, actions=None) -> DataFrame:
+def replay(keyed_commands: DataFrame, as_of=None, actions=None, partitions: int | None = None) -> DataFrame:
     """Replay keyed commands (see ``with_session_key``) into the effects table.
 
     ``as_of`` (a timestamp string or column) keeps commands with ts at or
     before it; ``actions`` restricts the replay to some actions.  Rows whose
     action is not one of the eight, or without a session date, are not
-    commands of any queue and are left out.
+    commands of any queue and are left out.  ``partitions`` (default: the
+    larger of spark.sql.shuffle.partitions and the default parallelism) fixes
+    the number of replay tasks, so the Python stage is never coalesced into
+    a handful of tasks.
     """
     src = keyed_commands.filter(F.col("action").isin(*(actions or ACTIONS)) & F.col("session_date").isNotNull())
     if as_of is not None:
@@ -106,11 +127,14 @@ def replay(keyed_commands: DataFrame, as_of=None, actions=None) -> DataFrame:
         F.col("name").isNotNull().alias("has_name"),
         F.col("seed").cast("int").alias("seed"),
     )
+    if partitions is None:
+        spark = keyed_commands.sparkSession
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         spark.sparkContext.defaultParallelism)
     return (
-        src.repartition(*K)
+        src.repartition(partitions, *K)
         .sortWithinPartitions(*K, "ts_us", "cmd_id")
-        .groupBy(*K)
-        .applyInPandas(_replay_group, EFFECTS_DDL)
+        .mapInPandas(_replay_partition, EFFECTS_DDL)
     )
 
 
@@ -134,7 +158,7 @@ def tokens_view(effects: DataFrame) -> DataFrame:
         F.col("token_id").alias("id"), "session_id", "clinic_id", "session_date", "token_number",
         "status", "queue_order", _ts("called_us").alias("called_at"), _ts("done_us").alias("done_at"),
         F.col("ref_id").alias("requeued_from"), _ts("ts_us").alias("created_at"),
-        F.col("ahead").alias("tokens_ahead"), F.col("avg").alias("session_avg"),
+        F.col("ahead").alias("tokens_ahead"), F.col("avg").alias("session_avg"), "patient_cmd",
     )
 
 
@@ -171,5 +195,13 @@ def applied_view(effects: DataFrame) -> DataFrame:
     return effects.filter(F.col("kind") == "applied").select(
         "cmd_id", "clinic_id", "session_date", "session_id", "action", _ts("ts_us").alias("ts"),
         "token_id", "token_number", "queue_order",
-        F.col("ref_id"), F.col("duration"), "avg", "mode", "waiting",
+        F.col("ref_id"), F.col("duration"), "avg", "mode", "waiting", "patient_cmd",
+    )
+
+
+def notices_view(effects: DataFrame) -> DataFrame:
+    """'two_ahead' and 'your_turn' moments: one row per (token, trigger), with the time it happened."""
+    return effects.filter(F.col("kind") == "notify").select(
+        "token_id", "clinic_id", "session_id", "session_date", F.col("reason").alias("trigger_event"),
+        "token_number", _ts("ts_us").alias("at"), "patient_cmd",
     )
