@@ -69,9 +69,10 @@ def token_label(n) -> Column:
 
 
 def duration_label(seconds) -> Column:
-    """Whole seconds as '<minutes>m <seconds>s'."""
+    """Whole seconds as '<minutes>m <seconds>s', minutes truncated toward zero (-75 gives '-1m -15s')."""
     s = _col(seconds).cast("bigint")
-    return F.when(s.isNotNull(), F.format_string("%dm %ds", F.floor(s / 60), s - F.floor(s / 60) * 60))
+    minutes = F.when(s >= 0, F.floor(s / 60)).otherwise(-F.floor(-s / 60))
+    return F.when(s.isNotNull(), F.format_string("%dm %ds", minutes, s - minutes * 60))
 
 
 def int_prefix(s) -> Column:
