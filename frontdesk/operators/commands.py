@@ -8,7 +8,7 @@ rows set aside with a reason instead of silently disappearing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frontdesk.functions.columns import local_date
@@ -71,10 +71,13 @@ def clean_commands(commands: DataFrame, clinics: DataFrame) -> tuple[DataFrame,
 def first_open_window(df: DataFrame) -> DataFrame:
     """Add ``after_open``: whether the row comes, by (ts, cmd_id), after its session's first open_session.
 
-    The first open is a whole-session minimum over a window partitioned by
-    (clinic_id, session_date); rows without a session date never follow one.
+    The first open per (clinic_id, session_date) is an aggregate (combined
+    map-side, so a hot session costs one small row) joined back to the rows;
+    rows without a session date never follow one.
     """
-    w = Window.partitionBy("clinic_id", "session_date")
-    first_open = F.min(F.when(F.col("action") == "open_session", F.struct("ts", "cmd_id"))).over(w)
+    k = ["clinic_id", "session_date"]
+    opens = df.filter(F.col("action") == "open_session").groupBy(*k).agg(
+        F.min(F.struct("ts", "cmd_id")).alias("first_open"))
+    j = df.join(opens, k, "left")
     after = F.col("session_date").isNotNull() & (F.struct("ts", "cmd_id") > F.col("first_open"))
-    return df.withColumn("first_open", first_open).withColumn("after_open", F.coalesce(after, F.lit(False)))
+    return j.withColumn("after_open", F.coalesce(after, F.lit(False)))

@@ -1,13 +1,14 @@
 """Jobs over the raw command log that need no replay: cleaning, numbering, counts and identities.
 
-Per-session rules ("after the session's first open_session") are windows
-partitioned by (clinic_id, session_date), streamed and spillable.  Counts use
+Per-session rules ("after the session's first open_session") join each row
+to a per-session aggregate, and numbering within a session uses
+``rank_within``, so a very busy session is never one task's work.  Counts use
 two-level aggregation: first per command id (even spread), then per clinic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontdesk.functions.columns import local_date, local_hour
@@ -17,6 +18,7 @@ from frontdesk.operators.commands import (
     first_open_window,
     with_clinic,
 )
+from frontdesk.operators.ranking import rank_within
 from frontdesk.schema import ACTIONS, DEFAULT_AVG_CONSULT_SECS
 from frontdesk.sources.tables import read_table
 
@@ -100,11 +102,14 @@ def issue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     k = first_open_window(_keyed(spark, data_dir).filter(F.col("action").isin("add_patient", "open_session")))
     adds = k.filter(F.col("action") == "add_patient").withColumn(
         "accepted", F.col("name").isNotNull() & F.col("after_open"))
-    w = Window.partitionBy("clinic_id", "session_date").orderBy("ts", "cmd_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    n = F.sum(F.col("accepted").cast("int")).over(w)
-    return adds.select(F.col("cmd_id").alias("token_id"), "clinic_id", "session_date", "accepted",
-                       F.when(F.col("accepted"), n).cast("int").alias("token_number"))
+    cols = ["cmd_id", "clinic_id", "session_date", "ts"]
+    ranked = rank_within(adds.filter("accepted").select(*cols), ["clinic_id", "session_date"],
+                         [F.col("ts"), F.col("cmd_id")], name="token_number")
+    numbered = ranked.select(*cols, F.lit(True).alias("accepted"), F.col("token_number").cast("int"))
+    refused = adds.filter(~F.col("accepted")).select(*cols, F.lit(False).alias("accepted"),
+                                                     F.lit(None).cast("int").alias("token_number"))
+    return numbered.unionByName(refused).select(
+        F.col("cmd_id").alias("token_id"), "clinic_id", "session_date", "accepted", "token_number")
 
 
 def issue_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +140,10 @@ def override_average(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~F.col("after_open"), "no_session")
         .when(F.col("seconds").isNull() | (F.col("seconds") <= 0), "bad_seconds"))
     ok = F.col("reason").isNull()
-    last_ok = F.max(F.when(ok, F.struct("ts", "cmd_id"))).over(Window.partitionBy("clinic_id", "session_date"))
+    last = s.filter(ok).groupBy("clinic_id", "session_date").agg(F.max(F.struct("ts", "cmd_id")).alias("last_ok"))
+    s = s.join(last, ["clinic_id", "session_date"], "left")
     return s.select("cmd_id", "clinic_id", "session_date", "seconds", "reason",
-                    F.coalesce(ok & (F.struct("ts", "cmd_id") == last_ok), F.lit(False)).alias("final"))
+                    F.coalesce(ok & (F.struct("ts", "cmd_id") == F.col("last_ok")), F.lit(False)).alias("final"))
 
 
 CLOSE_SESSIONS_SQL = _KEYED + """

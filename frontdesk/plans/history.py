@@ -162,18 +162,20 @@ def action_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail per clinic, newest first (rank 1 = latest), with payload fields as typed columns.
 
     A field is null when absent, JSON null, of another JSON type, or when the
-    payload is null, truncated or not a JSON object.
+    payload is null, truncated or not a JSON object.  The rank is computed
+    with ``rank_within``, so a busy clinic's trail is numbered by many tasks.
     """
+    from frontdesk.operators.ranking import rank_within
     from frontdesk.sources.requests import _INTEGER_TYPES, _typed
 
     a = read_table(spark, data_dir, "receptionist_actions")
     v = F.try_parse_json("payload")
     obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    a = rank_within(a, ["clinic_id"], [F.desc("performed_at"), F.desc("id")])
     a = a.withColumn("_v", F.when(obj, v))
     j = F.col("_v")
-    rank = F.row_number().over(Window.partitionBy("clinic_id").orderBy(F.desc("performed_at"), F.desc("id")))
     return a.select(
-        "id", "clinic_id", "session_id", "token_id", "action", "performed_at", rank.cast("bigint").alias("rank"),
+        "id", "clinic_id", "session_id", "token_id", "action", "performed_at", "rank",
         _typed(j, "patient_id", "bigint", _INTEGER_TYPES).alias("patient_id"),
         _typed(j, "token_number", "int", _INTEGER_TYPES).alias("token_number"),
         _typed(j, "queue_order", "int", _INTEGER_TYPES).alias("queue_order"),

@@ -94,46 +94,43 @@ def write_queue_history(spark: SparkSession, data_dir: str, out_dir: str, as_of=
     return paths
 
 
-def _per_action(spark: SparkSession, data_dir: str, action: str):
-    effects = replay_effects(spark, data_dir)
-    applied = rp.applied_view(effects).filter(F.col("action") == action)
-    rejected = rp.rejects_view(effects).filter(F.col("action") == action)
-    return applied, rejected
+def _per_action(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
+    """Applied and refused commands of one action, from a single replay pass."""
+    e = replay_effects(spark, data_dir)
+    return e.filter(F.col("kind").isin("applied", "reject") & (F.col("action") == action)).withColumn(
+        "accepted", F.col("kind") == "applied").withColumn("ts", F.timestamp_micros("ts_us"))
 
 
 def call_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call_next command: the token finished (and its duration), the token called, the new average
     and the waiting count.  A call on an empty queue still finishes the serving token and calls nobody;
     a call that would log a zero-second consultation is refused (``zero_duration``)."""
-    applied, rejected = _per_action(spark, data_dir, "call_next")
+    rows = _per_action(spark, data_dir, "call_next")
     names = patient_of_add(spark, data_dir).select("patient_cmd", "patient_name")
-    a = applied.join(names, "patient_cmd", "left").select(
-        "cmd_id", "clinic_id", "session_date", "session_id", "ts", F.lit(True).alias("accepted"),
-        F.lit(None).cast("string").alias("reason"), F.col("ref_id").alias("finished_token_id"),
-        F.col("duration").alias("finished_duration_secs"), F.col("token_id").alias("called_token_id"),
-        F.col("token_number").alias("called_token_number"), "patient_name",
-        F.col("avg").alias("new_avg_secs"), F.col("waiting").alias("tokens_remaining"))
-    r = rejected.select(
-        "cmd_id", "clinic_id", "session_date", F.lit(None).cast("bigint").alias("session_id"), "ts",
-        F.lit(False).alias("accepted"), "reason", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("finished_token_id", "bigint"), ("finished_duration_secs", "int"), ("called_token_id", "bigint"),
-            ("called_token_number", "int"), ("patient_name", "string"), ("new_avg_secs", "int"),
-            ("tokens_remaining", "int"))])
-    return a.unionByName(r)
+    ok = F.col("accepted")
+
+    def applied(c, alias):
+        return F.when(ok, F.col(c)).alias(alias)
+
+    return rows.join(names, "patient_cmd", "left").select(
+        "cmd_id", "clinic_id", "session_date", applied("session_id", "session_id"), "ts", "accepted",
+        F.when(~ok, F.col("reason")).alias("reason"), applied("ref_id", "finished_token_id"),
+        applied("duration", "finished_duration_secs"), applied("token_id", "called_token_id"),
+        applied("token_number", "called_token_number"), applied("patient_name", "patient_name"),
+        applied("avg", "new_avg_secs"), applied("waiting", "tokens_remaining"))
 
 
 def _token_command(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
-    applied, rejected = _per_action(spark, data_dir, action)
-    a = applied.select("cmd_id", "clinic_id", "session_date", "session_id", "ts", "token_number",
-                       F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"), "token_id",
-                       "queue_order", F.col("waiting").alias("tokens_waiting"))
-    cmds = read_table(spark, data_dir, "commands").select("cmd_id", F.col("token_number").alias("asked"))
-    r = rejected.join(cmds.dropDuplicates(["cmd_id"]), "cmd_id", "left").select(
-        "cmd_id", "clinic_id", "session_date", F.lit(None).cast("bigint").alias("session_id"), "ts",
-        F.col("asked").alias("token_number"), F.lit(False).alias("accepted"), "reason",
-        F.lit(None).cast("bigint").alias("token_id"), F.lit(None).cast("int").alias("queue_order"),
-        F.lit(None).cast("int").alias("tokens_waiting"))
-    return a.unionByName(r)
+    rows = _per_action(spark, data_dir, action)
+    asked = read_table(spark, data_dir, "commands").filter(F.col("action") == action).select(
+        "cmd_id", F.col("token_number").alias("asked")).dropDuplicates(["cmd_id"])
+    ok = F.col("accepted")
+    return rows.join(asked, "cmd_id", "left").select(
+        "cmd_id", "clinic_id", "session_date", F.when(ok, F.col("session_id")).alias("session_id"), "ts",
+        F.coalesce(F.when(ok, F.col("token_number")), F.col("asked")).alias("token_number"), "accepted",
+        F.when(~ok, F.col("reason")).alias("reason"), F.when(ok, F.col("token_id")).alias("token_id"),
+        F.when(ok, F.col("queue_order")).alias("queue_order"),
+        F.when(ok, F.col("waiting")).alias("tokens_waiting"))
 
 
 def skip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from frontdesk.functions.columns import (
     month_start,
     token_label,
 )
+from frontdesk.operators.ranking import rank_within
 from frontdesk.plans.common import as_date, latest_date
 from frontdesk.sources.tables import read_table
 
@@ -503,9 +504,9 @@ def sms_due(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
         day = latest_date(read_table(spark, data_dir, "queue_sessions"), "session_date")
         as_of = f"{day.isoformat()} 12:00:00"
     due = sms.filter((F.col("status") == "pending") & (F.col("scheduled_at") <= F.lit(as_of).cast("timestamp")))
-    rank = F.row_number().over(Window.partitionBy("clinic_id").orderBy("scheduled_at", "id"))
-    return due.select("id", "clinic_id", "token_id", "phone", "trigger_event", "scheduled_at",
-                      rank.cast("bigint").alias("rank"))
+    ranked = rank_within(due.select("id", "clinic_id", "token_id", "phone", "trigger_event", "scheduled_at"),
+                         ["clinic_id"], [F.col("scheduled_at"), F.col("id")])
+    return ranked.select("id", "clinic_id", "token_id", "phone", "trigger_event", "scheduled_at", "rank")
 
 
 SMS_DELIVERY_RATES_SQL = """
