@@ -10,6 +10,9 @@ from frontdesk.functions.columns import (
     mean_half_up,
     month_start,
     token_label,
+    utc_date,
+    utc_midnight,
+    utc_month_start,
 )
 
 __all__ = [
@@ -22,4 +25,7 @@ __all__ = [
     "mean_half_up",
     "month_start",
     "token_label",
+    "utc_date",
+    "utc_midnight",
+    "utc_month_start",
 ]

@@ -16,14 +16,37 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
+
+
+def _local_micros(ts, tz) -> Column:
+    """Microseconds since the epoch of the wall-clock time of an instant in a time zone.
+
+    Whole-day and whole-hour arithmetic on these needs no session time zone,
+    so the jobs give the same dates whatever ``spark.sql.session.timeZone`` is.
+    """
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), _col(tz)))
+
+
 def local_date(ts, tz) -> Column:
     """Calendar date of an instant in the IANA time zone held by a column."""
-    return F.to_date(F.from_utc_timestamp(_col(ts), _col(tz)))
+    return F.date_from_unix_date(F.floor(_local_micros(ts, tz) / DAY_MICROS).cast("int"))
 
 
 def local_hour(ts, tz) -> Column:
     """Hour of day (0..23) of an instant in an IANA time zone column."""
-    return F.hour(F.from_utc_timestamp(_col(ts), _col(tz)))
+    return F.floor(F.pmod(_local_micros(ts, tz), F.lit(DAY_MICROS)) / HOUR_MICROS).cast("int")
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / DAY_MICROS).cast("int"))
+
+
+def utc_midnight(d) -> Column:
+    """The instant at which a calendar date starts in UTC."""
+    return F.timestamp_micros(F.unix_date(_col(d)).cast("bigint") * DAY_MICROS)
 
 
 def elapsed_micros(start, end) -> Column:
@@ -59,8 +82,13 @@ def mean_half_up(total, count) -> Column:
 
 
 def month_start(d) -> Column:
-    """First day of the month of a date or (UTC) timestamp."""
-    return F.trunc(F.to_date(_col(d)), "month")
+    """First day of the month of a date."""
+    return F.trunc(_col(d), "month")
+
+
+def utc_month_start(ts) -> Column:
+    """First day of the UTC month of an instant."""
+    return F.trunc(utc_date(ts), "month")
 
 
 def token_label(n) -> Column:

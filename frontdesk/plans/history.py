@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frontdesk.functions.columns import elapsed_seconds_rounded
+from frontdesk.functions.columns import elapsed_seconds_rounded, utc_midnight
 from frontdesk.plans.common import as_date, latest_date
 from frontdesk.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def _close_targets(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     sessions = read_table(spark, data_dir, "queue_sessions")
     day = as_date(as_of) if as_of is not None else latest_date(sessions, "session_date")
     return sessions.filter(F.col("is_active") & (F.col("session_date") < F.lit(day))).withColumn(
-        "close_at", F.to_timestamp(F.date_add("session_date", 1)))
+        "close_at", utc_midnight(F.date_add("session_date", 1)))
 
 
 def end_of_day_close(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -60,8 +60,9 @@ def write_end_of_day(spark: SparkSession, data_dir: str, out_dir: str, as_of=Non
                      else F.col(c) for c in t.columns])
     audit = targets.join(s, s["id"] == targets["tid"]).select(
         F.col("tid").alias("session_id"), "clinic_id", F.lit("close_session").alias("action"),
-        F.to_json(F.struct(F.date_format("close_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("closed_at")),
-                  {"ignoreNullFields": "false"}).alias("payload"), F.col("close_at").alias("performed_at"))
+        F.to_json(F.struct(F.col("close_at").alias("closed_at")),
+                  {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"})
+        .alias("payload"), F.col("close_at").alias("performed_at"))
     return {"queue_sessions": write_snapshot(s2, out_dir, "queue_sessions"),
             "tokens": write_snapshot(t2, out_dir, "tokens"),
             "close_audit": write_snapshot(audit, out_dir, "close_audit")}
@@ -229,7 +230,7 @@ def export_session_json(spark: SparkSession, data_dir: str) -> DataFrame:
     timestamps ISO-8601 instants in UTC."""
     s = read_table(spark, data_dir, "queue_sessions")
     opts = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            "dateFormat": "yyyy-MM-dd"}
+            "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"}
     return s.select("id", F.to_json(F.struct(*_EXPORT_COLS), opts).alias("json"))
 
 

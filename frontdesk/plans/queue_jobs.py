@@ -160,7 +160,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     a = rp.applied_view(effects).filter((F.col("action") != "call_next") | F.col("token_id").isNotNull())
     pids = patient_of_add(spark, data_dir).select("patient_cmd", "patient_id")
     a = a.join(pids, "patient_cmd", "left")
-    opts = {"ignoreNullFields": "false"}
+    opts = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     act = F.col("action")
 
     def js(*cols):
@@ -175,7 +175,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.col("token_number").alias("called_token_number")))
         .when(act == "skip", js(F.col("queue_order").alias("skipped_queue_order")))
         .when(act == "set_avg_time", js(F.col("avg").alias("seconds"), "mode"))
-        .when(act == "close_session", js(F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("closed_at")))
+        .when(act == "close_session", js(F.col("ts").alias("closed_at")))
         .when(act == "no_show", js("token_number"))
         .when(act == "requeue", js(F.col("ref_id").alias("requeued_from"), "token_number", "queue_order"))
     )

@@ -17,6 +17,7 @@ from frontdesk.functions.columns import (
     mean_half_up,
     month_start,
     token_label,
+    utc_month_start,
 )
 from frontdesk.operators.ranking import rank_within
 from frontdesk.plans.common import as_date, latest_date
@@ -327,7 +328,7 @@ WHERE rank <= 10
 def clinic_wait_leaderboard(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each month, the clinics whose called patients waited longest on average (top ``top``)."""
     t = read_table(spark, data_dir, "tokens").filter(F.col("called_at").isNotNull())
-    per = t.groupBy(month_start("created_at").alias("month"), "clinic_id").agg(
+    per = t.groupBy(utc_month_start("created_at").alias("month"), "clinic_id").agg(
         F.avg((F.unix_micros("called_at") - F.unix_micros("created_at")) / _SECS).alias("mean_wait_secs"),
         F.count(F.lit(1)).alias("called"))
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("mean_wait_secs"), "clinic_id"))
@@ -418,7 +419,7 @@ FROM receptionist_actions GROUP BY 1, 2, 3
 def receptionist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clinic, month and action: audited actions and distinct sessions touched."""
     a = read_table(spark, data_dir, "receptionist_actions")
-    return a.groupBy("clinic_id", month_start("performed_at").alias("month"), "action").agg(
+    return a.groupBy("clinic_id", utc_month_start("performed_at").alias("month"), "action").agg(
         F.count(F.lit(1)).alias("actions"), F.countDistinct("session_id").alias("sessions"))
 
 
@@ -502,7 +503,7 @@ def sms_due(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     sms = read_table(spark, data_dir, "sms_notifications")
     if as_of is None:
         day = latest_date(read_table(spark, data_dir, "queue_sessions"), "session_date")
-        as_of = f"{day.isoformat()} 12:00:00"
+        as_of = f"{day.isoformat()}T12:00:00Z"
     due = sms.filter((F.col("status") == "pending") & (F.col("scheduled_at") <= F.lit(as_of).cast("timestamp")))
     ranked = rank_within(due.select("id", "clinic_id", "token_id", "phone", "trigger_event", "scheduled_at"),
                          ["clinic_id"], [F.col("scheduled_at"), F.col("id")])
