@@ -74,6 +74,12 @@ def replay_queue_history(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return _history_tokens(replay_effects(spark, data_dir, as_of), patient_of_add(spark, data_dir))
 
 
+def replayed_sessions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The session table replayed from the command log: one row per opened session with its counters,
+    final average and mode, open and close times and how many closes it received."""
+    return rp.sessions_view(replay_effects(spark, data_dir, as_of))
+
+
 def write_queue_history(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> dict[str, str]:
     """Replay once, materialise the effects, and write tokens, queue_sessions, consult_time_log and rejects."""
     import os

@@ -74,8 +74,14 @@ def sms_delivery_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return updated.select("id", "status", "sent_at", "delivered_at", "failed_at", "failure_reason")
 
 
+UNKNOWN_RECEIPTS_SQL = """
+SELECT * FROM receipts r
+WHERE NOT EXISTS (SELECT 1 FROM sms_notifications s WHERE s.provider_msg_id = r.provider_msg_id)
+"""
+
+
 def unknown_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts whose provider message id matches no message."""
+    """Receipts whose provider message id matches no message (set aside by the delivery update)."""
     sms = read_table(spark, data_dir, "sms_notifications").select("provider_msg_id")
     return read_table(spark, data_dir, "receipts").join(sms, "provider_msg_id", "left_anti")
 

@@ -18,6 +18,7 @@ CASES = [
     (c.session_details, c.SESSION_DETAILS_SQL, ["req_id"]),
     (c.start_sessions, c.START_SESSIONS_SQL, ["req_id"]),
     (c.end_sessions, c.END_SESSIONS_SQL, ["req_id"]),
+    (c.session_board, c.SESSION_BOARD_SQL, ["clinic_id", "session_id"]),
 ]
 
 
