@@ -29,19 +29,24 @@ def _local_micros(ts, tz) -> Column:
     return F.unix_micros(F.from_utc_timestamp(_col(ts), _col(tz)))
 
 
+def _floor_div(m: Column, unit: int) -> Column:
+    """Exact floor division of microseconds by a whole unit (the quotient of an exact multiple)."""
+    return ((m - F.pmod(m, F.lit(unit))) / unit).cast("bigint")
+
+
 def local_date(ts, tz) -> Column:
     """Calendar date of an instant in the IANA time zone held by a column."""
-    return F.date_from_unix_date(F.floor(_local_micros(ts, tz) / DAY_MICROS).cast("int"))
+    return F.date_from_unix_date(_floor_div(_local_micros(ts, tz), DAY_MICROS).cast("int"))
 
 
 def local_hour(ts, tz) -> Column:
     """Hour of day (0..23) of an instant in an IANA time zone column."""
-    return F.floor(F.pmod(_local_micros(ts, tz), F.lit(DAY_MICROS)) / HOUR_MICROS).cast("int")
+    return _floor_div(F.pmod(_local_micros(ts, tz), F.lit(DAY_MICROS)), HOUR_MICROS).cast("int")
 
 
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / DAY_MICROS).cast("int"))
+    return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), DAY_MICROS).cast("int"))
 
 
 def utc_midnight(d) -> Column:
