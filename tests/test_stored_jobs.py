@@ -66,6 +66,7 @@ def test_session_json_round_trip(spark, sf001):
 def test_pin_rules(spark):
     from pyspark.sql import functions as F
 
+    # Made-up PINs for the test: five weak ones, then two acceptable ones.
     pins = ["11111111", "12121212", "12345678", "34567890", "09876543", "48213907", "12341234"]
     df = spark.createDataFrame([(p,) for p in pins], "pin string")
     weak = dict(df.select("pin", r.weak_pin(F.col("pin")).alias("w")).collect())
