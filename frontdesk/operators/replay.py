@@ -104,13 +104,15 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield f
 
 
-def replay(keyed_commands: DataFrame, as_of=None, actions=None, partitions: int | None = None) -> DataFrame:
+def replay(keyed_commands: DataFrame, as_of=None, actions=None, partitions: int | None = None,
+           require_name: bool = True) -> DataFrame:
     """Replay keyed commands (see ``with_session_key``) into the effects table.
 
     ``as_of`` (a timestamp string or column) keeps commands with ts at or
     before it; ``actions`` restricts the replay to some actions.  Rows whose
     action is not one of the eight, or without a session date, are not
-    commands of any queue and are left out.  ``partitions`` (default: the
+    commands of any queue and are left out.  With ``require_name`` false, an
+    add without a name still issues a token.  ``partitions`` (default: the
     larger of spark.sql.shuffle.partitions and the default parallelism) fixes
     the number of replay tasks, so the Python stage is never coalesced into
     a handful of tasks.
@@ -124,7 +126,7 @@ def replay(keyed_commands: DataFrame, as_of=None, actions=None, partitions: int
         "action",
         F.coalesce(F.col("token_number"), F.lit(MISSING_INT)).alias("token_number"),
         F.coalesce(F.col("seconds"), F.lit(MISSING_INT)).alias("seconds"),
-        F.col("name").isNotNull().alias("has_name"),
+        (F.col("name").isNotNull() | F.lit(not require_name)).alias("has_name"),
         F.col("seed").cast("int").alias("seed"),
     )
     if partitions is None:

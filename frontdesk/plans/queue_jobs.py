@@ -19,7 +19,7 @@ def live_wait_board(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     """Who is waiting or serving at the end of ``as_of`` in every clinic, and how long each will wait.
 
     Only the day's opens, adds and calls are replayed (skips and overrides are
-    left out of this board).  ``as_of`` defaults to the last session date in
+    left out of this board), and every add issues a token, named or not.  ``as_of`` defaults to the last session date in
     the log.  tokens_ahead counts live tokens with a lower number, the serving
     one included; est_wait_seconds = tokens_ahead x the session's average.
     Both are null for the serving token.
@@ -27,7 +27,7 @@ def live_wait_board(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     cmds = keyed_commands(spark, data_dir).filter(F.col("clinic_known"))
     day = as_date(as_of) if as_of is not None else latest_date(cmds, "session_date")
     day_cmds = cmds.filter(F.col("session_date") == F.lit(day))
-    effects = rp.replay(day_cmds, actions=("open_session", "add_patient", "call_next"))
+    effects = rp.replay(day_cmds, actions=("open_session", "add_patient", "call_next"), require_name=False)
     live = rp.tokens_view(effects).filter(F.col("status").isin("waiting", "serving"))
     names = day_cmds.filter(F.col("action") == "add_patient").select(
         F.col("cmd_id").alias("token_id"), F.col("name").alias("patient_name")

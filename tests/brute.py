@@ -54,8 +54,6 @@ def live_board(data_dir: str, as_of) -> pd.DataFrame:
             if not opened:
                 continue
             if r.action == "add_patient":
-                if r.name is None:
-                    continue
                 tokens.append({"id": r.cmd_id, "number": len(tokens) + 1, "name": r.name, "status": "waiting"})
             else:
                 if serving is not None:
