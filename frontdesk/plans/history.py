@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,10 +92,12 @@ def requeue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pointer jumping: each round every unresolved token jumps to where its
     current ancestor had got to, so chains of length n resolve in about
-    log2(n) rounds of one join each.  A link to a missing token stops the
-    chain there (broken); tokens on or behind a cycle never resolve and get
-    null origin and depth (broken).  Each round's state is checkpointed, so
-    the plan stays one join deep whatever the number of rounds.
+    log2(n) rounds of one join each.  Only unresolved tokens move and are
+    rewritten each round; resolved ones are only looked up.  A link to a
+    missing token stops the chain there (broken); tokens on or behind a cycle
+    never resolve and get null origin and depth (broken).  Each round's new
+    state is checkpointed, so the plan stays shallow whatever the number of
+    rounds.
     """
     from frontdesk.spark import ensure_checkpoint_dir
 
@@ -108,21 +112,25 @@ def requeue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(F.col("link_ok"), 1).otherwise(0).alias("depth"))
     cur_links = links.select(F.col("token_id").alias("cur"), F.col("link_ok").alias("cur_link_ok"))
     state = state.join(cur_links, "cur").checkpoint()
-    pending = state.filter("cur_link_ok").count()
-    while pending:
-        nxt = state.select(F.col("token_id").alias("cur"), F.col("cur").alias("next_cur"),
-                           F.col("depth").alias("next_depth"))
-        moved = state.join(nxt, "cur", "left").select(
-            "token_id",
-            F.when(F.col("cur_link_ok"), F.col("next_cur")).otherwise(F.col("cur")).alias("cur"),
-            F.when(F.col("cur_link_ok"), F.col("depth") + F.col("next_depth")).otherwise(F.col("depth"))
-            .alias("depth"))
-        state = moved.join(cur_links, "cur").checkpoint()
-        remaining = state.filter("cur_link_ok").count()
-        if remaining == pending:
-            break
-        pending = remaining
-    return _finish_lineage(state, links)
+    # Only unresolved tokens move; resolved ones are set aside once and only looked up.
+    resolved = [state.filter(~F.col("cur_link_ok"))]
+    pending = state.filter("cur_link_ok").checkpoint()
+    left = pending.count()
+    while left:
+        lookup = state.select(F.col("token_id").alias("cur"), F.col("cur").alias("next_cur"),
+                              F.col("depth").alias("next_depth"))
+        moved = pending.join(lookup, "cur").select(
+            "token_id", F.col("next_cur").alias("cur"), (F.col("depth") + F.col("next_depth")).alias("depth"))
+        moved = moved.join(cur_links, "cur").checkpoint()
+        pending = moved.filter("cur_link_ok").checkpoint()
+        now = pending.count()
+        resolved.append(moved.filter(~F.col("cur_link_ok")))
+        state = reduce(DataFrame.unionByName, resolved + [pending])  # pieces are all checkpointed
+        if now == left:
+            break  # what is left sits on or behind a cycle
+        left = now
+    final = reduce(DataFrame.unionByName, resolved + [pending])
+    return _finish_lineage(final, links)
 
 
 def _finish_lineage(state: DataFrame, links: DataFrame) -> DataFrame:

@@ -79,3 +79,17 @@ def test_generated_slugs(spark):
     df = spark.createDataFrame([(1, "Dr. Patel General Clinic"), (9001, "Care!")], "signup_id bigint, name string")
     got = [x.s for x in df.select(r.generated_slug(F.col("name"), F.col("signup_id")).alias("s")).collect()]
     assert got == ["dr-patel-general-clinic-1001", "care--1001"]
+
+
+def test_requeue_lineage_on_chains_broken_links_and_cycles(spark, tmp_path):
+    import datetime as dt
+
+    from frontdesk.schema import schema_of
+
+    t0 = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    links = {1: None, 2: 1, 3: 2, 4: 99, 5: 6, 6: 5, 7: 5}  # 99 is missing; 5 and 6 form a cycle
+    rows = [(i, 1, 1, 1, i, "done", i, None, None, parent, t0) for i, parent in links.items()]
+    spark.createDataFrame(rows, schema_of("tokens")).write.parquet(str(tmp_path / "tokens.parquet"))
+    got = {r.token_id: (r.origin_id, r.depth, r.broken) for r in h.requeue_lineage(spark, str(tmp_path)).collect()}
+    assert got == {1: (1, 0, False), 2: (1, 1, False), 3: (1, 2, False), 4: (4, 0, True),
+                   5: (None, None, True), 6: (None, None, True), 7: (None, None, True)}
