@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -165,13 +165,16 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The rows, with all their columns, that hold no benchmark item."""
     for items in _item_blocks(benchmark):
-        indexes: list[BenchmarkIndex] = []
+        documents = documents.where(_is_clean(items, threshold)(F.col("text").cast("binary")))
+    return documents
 
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, items=items, indexes=indexes) -> pd.Series:
-            if not indexes:
-                indexes.append(BenchmarkIndex.build(items))
-            return pd.Series([not find_items(indexes[0], text, threshold) for text in texts], dtype=bool)
 
-        documents = documents.where(clean(F.col("text").cast("binary")))
-    return documents
+def _is_clean(items: list[tuple[int, str]], threshold: float):
+    """A function of a text column: true where a text holds none of the items."""
+    build = cache(lambda: BenchmarkIndex.build(items))
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not find_items(build(), text, threshold) for text in texts], dtype=bool)
+
+    return clean
