@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -171,10 +171,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: flo
 
 def _is_clean(items: list[tuple[int, str]], threshold: float):
     """A function of a text column: true where a text holds none of the items."""
-    build = cache(lambda: BenchmarkIndex.build(items))
+    index: list[BenchmarkIndex] = []  # filled once per Python worker
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not find_items(build(), text, threshold) for text in texts], dtype=bool)
+        if not index:
+            index.append(BenchmarkIndex.build(items))
+        return pd.Series([not find_items(index[0], text, threshold) for text in texts], dtype=bool)
 
     return clean
