@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frontdesk.llm.simhash import fingerprint, shingle_hashes
+from frontdesk.llm.simhash import fingerprint
 from frontdesk.llm.tables import map_rows
+from frontdesk.llm.window_hashes import WindowHashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -57,7 +58,7 @@ class BenchmarkIndex:
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], radius: int = RADIUS) -> BenchmarkIndex:
-        hashes = [shingle_hashes(_words(text), SHINGLE_WORDS) for _, text in items]
+        hashes = [WindowHashes(_words(text)).all(SHINGLE_WORDS) for _, text in items]
         prints = np.array([fingerprint(h) for h in hashes], np.int64).view(np.uint64)
         near = np.array([sum(1 << bit for bit in flipped) for n in range(radius // _BLOCKS + 1)
                          for flipped in combinations(range(_BLOCK_BITS), n)], np.uint64)
@@ -80,31 +81,32 @@ class BenchmarkIndex:
             sizes = high - low
             windows = np.repeat(np.arange(len(prints)), sizes)
             offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            found.append(np.stack([windows, self.holders[block][np.repeat(low, sizes) + offsets]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        distance = np.bitwise_count(prints[pairs[:, 0]] ^ self.fingerprints[pairs[:, 1]])
-        return pairs[distance <= radius]
+            items = self.holders[block][np.repeat(low, sizes) + offsets]
+            close = np.bitwise_count(prints[windows] ^ self.fingerprints[items]) <= radius
+            found.append(windows[close] * len(self.ids) + items[close])
+        return np.stack(np.divmod(np.unique(np.concatenate(found)), len(self.ids)), axis=1)
 
 
 def _block(prints: np.ndarray, block: int) -> np.ndarray:
     return (prints >> np.uint64(_BLOCK_BITS * block)) & np.uint64((1 << _BLOCK_BITS) - 1)
 
 
-def _window_prints(hashes: np.ndarray, starts: np.ndarray, shingles: int) -> np.ndarray:
-    """SimHash of ``shingles`` consecutive hashes from each start, from running sums of every bit."""
+def _window_prints(hashes: np.ndarray, starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """SimHash of so many consecutive hashes from each start, from running sums of every bit."""
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    majority = 2 * (sums[starts + shingles] - sums[starts]) > shingles
+    majority = 2 * (sums[starts + shingles] - sums[starts]) > shingles[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
 
 
 def find_items(index: BenchmarkIndex, text: bytes | None, threshold: float = SIMILARITY) -> list[tuple]:
     """(item_id, start word, words, similarity) of the best window of every item found in a text.
 
-    Windows are laid where the text has a shingle of some item.  Anywhere else the similarity is zero.
+    Windows are laid where enough of the text's shingles belong to some item.  Anywhere else no item can reach the
+    threshold: two sets of equal size and similarity s share 2s / (1 + s) of their shingles.
     """
     words = _words(text)
-    hashes = shingle_hashes(words, SHINGLE_WORDS)
+    hashes = WindowHashes(words).all(SHINGLE_WORDS)
     if not len(hashes) or not len(index.shingles):
         return []
     places = np.minimum(np.searchsorted(index.shingles, hashes), len(index.shingles) - 1)
@@ -112,23 +114,30 @@ def find_items(index: BenchmarkIndex, text: bytes | None, threshold: float = SIM
     if not len(known):
         return []
     best: dict[int, tuple] = {}
+    needed = 2 * threshold / (1 + threshold) - 1e-9
     # Each stretch of nearby known shingles is searched by itself, so a long text costs no more than its matches.
-    reach = int(index.lengths.max())
+    lengths = np.unique(index.lengths[index.lengths > 0])
+    reach = int(lengths[-1])
     for stretch in np.split(known, np.flatnonzero(np.diff(known) > reach) + 1):
         first, last = max(int(stretch[0]) - reach, 0), min(int(stretch[-1]) + reach + 1, len(hashes))
         near, marks = hashes[first:last], np.zeros(last - first + 1, np.int64)
         marks[stretch - first + 1] = 1
         marks = np.cumsum(marks)
-        for length in np.unique(index.lengths[index.lengths > 0]):
+        laid = []
+        for length in lengths:
             shingles = min(max(int(length) - SHINGLE_WORDS + 1, 1), len(near))
             starts = np.arange(len(near) - shingles + 1)
-            starts = starts[marks[starts + shingles] > marks[starts]]
-            for window, item in index.candidates(_window_prints(near, starts, shingles)).tolist():
-                if index.lengths[item] == length:
-                    start = int(starts[window])
-                    score = similarity(Counter(near[start:start + shingles].tolist()), index.bags[item])
-                    if score >= threshold and score > best.get(item, (0, 0, 0, 0.0))[3]:
-                        best[item] = (index.ids[item], first + start, min(int(length), len(words)), score)
+            starts = starts[marks[starts + shingles] - marks[starts] >= needed * shingles]
+            laid.append(np.stack([starts, np.full(len(starts), shingles), np.full(len(starts), length)], axis=1))
+        laid = np.concatenate(laid)
+        if not len(laid):
+            continue
+        pairs = index.candidates(_window_prints(near, laid[:, 0], laid[:, 1]))
+        for window, item in pairs[laid[pairs[:, 0], 2] == index.lengths[pairs[:, 1]]].tolist():
+            start, shingles, length = laid[window].tolist()
+            score = similarity(Counter(near[start:start + shingles].tolist()), index.bags[item])
+            if score >= threshold and score > best.get(item, (0, 0, 0, 0.0))[3]:
+                best[item] = (index.ids[item], first + start, min(length, len(words)), score)
     return sorted(best.values(), key=lambda found: (found[1], found[2], found[0]))
 
 

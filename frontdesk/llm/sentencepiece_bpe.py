@@ -23,6 +23,7 @@ from frontdesk.llm.tables import ROWS_AT_ONCE
 SPACE = "▁"
 #: Remembered encodings and checks per Python worker.  Beyond it they are forgotten and found anew.
 REMEMBERED = 1_000_000
+_NEVER = float("-inf")
 
 
 class _Remembered(dict):
@@ -70,21 +71,23 @@ class PieceEncoder:
     def merged(self, text: str) -> list[str]:
         """Byte-pair encoding as defined: join the neighbours of the highest score, leftmost first, until none can be."""
         parts = list(text)
-        scores = self.scores
-        while len(parts) > 1:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
+        score = self.scores.get
+        joins = [score(left + right, _NEVER) for left, right in zip(parts, parts[1:])]
+        while joins and (best := max(joins)) > _NEVER:
+            at = joins.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joins[at]
+            if at:
+                joins[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(joins):
+                joins[at] = score(parts[at] + parts[at + 1], _NEVER)
         return parts
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of one word with its escaped space, put together from stretches that no merge joins."""
         text = SPACE + word
+        if word.isalpha():
+            return self.backtrack(text)
         cuts = [0, *(i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.adjacent), len(text)]
         return tuple(chain.from_iterable(self.parts[text[i:j]] for i, j in zip(cuts, cuts[1:])))
 
@@ -101,26 +104,27 @@ class PieceEncoder:
     def _search(self, text: str) -> list[str]:
         # Matches come by their end, so the longest from each start is the last to be kept.
         longest = {end + 1 - len(piece): piece for end, piece in self.matches.iter(text)}
-        failed = bytearray(len(text) // 8 + 1)
+        fits, shorter, size = self.fits, self.shorter, len(text)
+        failed = bytearray(size // 8 + 1)
         chosen: list[str] = []
-        at, piece = 0, longest.get(0, text[0])
-        while at < len(text):
+        last, at, piece = None, 0, longest.get(0, text[0])
+        while at < size:
             while piece:
                 end = at + len(piece)
+                # An unknown character takes part in no merge, so it fits everything.
                 if not failed[end >> 3] >> (end & 7) & 1 and (
-                        not chosen or piece not in self.ids or chosen[-1] not in self.ids
-                        or self.fits[chosen[-1], piece]):
+                        last not in shorter or piece not in shorter or fits[last, piece]):
                     break
-                piece = self.shorter.get(piece)
+                piece = shorter.get(piece)
             if piece:
                 chosen.append(piece)
-                at = end
-                piece = longest.get(at, text[at:at + 1])
+                last, at = piece, end
+                piece = longest.get(at) or text[at:at + 1]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                last = chosen.pop()
+                piece = shorter.get(chosen.pop())
                 at -= len(last)
-                piece = self.shorter.get(last)
+                last = chosen[-1] if chosen else None
         return chosen
 
     def encode(self, text: str) -> list[int]:

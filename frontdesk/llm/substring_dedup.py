@@ -10,22 +10,18 @@ that several documents share are whole windows hashed and compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frontdesk.llm.tables import map_rows, python_rows
+from frontdesk.llm.window_hashes import WindowHashes
 
 #: Perfect difference sets: every distance modulo the period occurs between two members.
 COVERS = {7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
-_SEED = 42
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def cover_for(length: int) -> tuple[int, tuple[int, ...]]:
@@ -34,26 +30,6 @@ def cover_for(length: int) -> tuple[int, tuple[int, ...]]:
                default=(1, (0,)))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
-
-
-class WindowHashes:
-    """Hashes of any run of words in a text: polynomials over 64-bit word hashes, read off one running sum."""
-
-    def __init__(self, words: list[bytes]):
-        self.size = len(words)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), np.uint64, self.size)
-        self.sums = np.zeros(self.size + 1, np.uint64)
-        np.cumsum(hashes * _powers(_BASE, self.size), out=self.sums[1:])
-        self.scale = _powers(_INVERSE, self.size)
-
-    def at(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return ((self.sums[starts + length] - self.sums[starts]) * self.scale[starts]).view(np.int64)
-
-
 def _hash_rows(found: Iterator[tuple[int | None, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Batches of (hash, doc_id, start) from the arrays of each document."""
     ready, size = [], 0
@@ -70,7 +46,7 @@ def _hash_rows(found: Iterator[tuple[int | None, np.ndarray, np.ndarray]]) -> It
 def _joined(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     sizes = [len(starts) for _, starts, _ in parts]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([hashes for _, _, hashes in parts])),
+        [pa.array(np.concatenate([hashes for _, _, hashes in parts]).view(np.int64)),
          pa.array(np.repeat(np.array([doc_id for doc_id, _, _ in parts], np.int64), sizes)),
          pa.array(np.concatenate([starts for _, starts, _ in parts]).astype(np.int32))], ["hash", "doc_id", "start"])
 
