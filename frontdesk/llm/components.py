@@ -11,10 +11,10 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node that it can reach.
+    """Label linked nodes with the smallest node that they can reach.
 
     ``links`` has two bigint columns ``a`` and ``b``; direction, repeats, self-links and nulls do not matter.
-    Returns ``node`` and ``component``; nodes without a link to another node are absent.
+    Returns ``node`` and ``component``; a component's smallest node, and nodes without a link to another, are absent.
 
     Large-star and small-star steps alternate: each node's neighbours move to its least neighbour, first the
     larger ones and then the smaller ones, until every component is a star around its smallest node.  The number of

@@ -86,7 +86,10 @@ def address_scores(addresses: DataFrame) -> DataFrame:
 
 
 def calibrated_threshold(scores: DataFrame) -> float:
-    """The score that best separates held-out accepted from rejected addresses; 0 if either kind is missing."""
+    """The score that best separates held-out accepted from rejected addresses, midway between the nearest of them.
+
+    It is 0 if either kind is missing.
+    """
     unseen = scores.where((F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT)) == 0) & F.col("accepted").isNotNull())
     # Scores are counted in steps of 0.01 between -10 and 10, so the table below has 2,001 rows at most.
     steps = (unseen.groupBy(F.round(100 * F.greatest(F.least("score", F.lit(10.0)), F.lit(-10.0))).alias("step"))
@@ -97,8 +100,9 @@ def calibrated_threshold(scores: DataFrame) -> float:
     totals = steps.agg(F.sum("good"), F.sum("bad")).first()
     if not all(totals):
         return 0.0
-    best = steps.select("step", reduce(Column.__add__, rates).alias("rate")).orderBy(F.desc("rate"), "step").first()
-    return (best["step"] - 0.5) / 100
+    lower = F.coalesce(F.lag("step").over(Window.orderBy("step")), F.col("step") - 1)
+    middle = ((F.col("step") + lower) / 200).alias("middle")
+    return steps.select("step", middle, reduce(Column.__add__, rates).alias("rate")).orderBy(F.desc("rate"), "step").first()[1]
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
