@@ -9,12 +9,12 @@ that several documents share are whole windows hashed and compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frontdesk.llm.tables import map_rows, python_rows
@@ -30,12 +30,12 @@ def cover_for(length: int) -> tuple[int, tuple[int, ...]]:
                default=(1, (0,)))
 
 
-def _hash_rows(found: Iterator[tuple[int | None, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Batches of (hash, doc_id, start) from the arrays of each document."""
+def _hash_rows(found: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Batches of (hash, doc_id) from the hashes of each document, each hash once per document."""
     ready, size = [], 0
-    for part in found:
-        ready.append(part)
-        size += len(part[1])
+    for doc_id, hashes in found:
+        ready.append((doc_id, np.unique(hashes)))
+        size += len(ready[-1][1])
         if size >= 100_000:
             yield _joined(ready)
             ready, size = [], 0
@@ -43,70 +43,76 @@ def _hash_rows(found: Iterator[tuple[int | None, np.ndarray, np.ndarray]]) -> It
         yield _joined(ready)
 
 
-def _joined(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    sizes = [len(starts) for _, starts, _ in parts]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([hashes for _, _, hashes in parts]).view(np.int64)),
-         pa.array(np.repeat(np.array([doc_id for doc_id, _, _ in parts], np.int64), sizes)),
-         pa.array(np.concatenate([starts for _, starts, _ in parts]).astype(np.int32))], ["hash", "doc_id", "start"])
+def _joined(parts: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    ids = np.repeat(np.array([doc_id for doc_id, _ in parts], np.int64), [len(hashes) for _, hashes in parts])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([hashes for _, hashes in parts]).view(np.int64)),
+                                       pa.array(ids)], ["hash", "doc_id"])
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """Hashes that occur in more than one document, with the smallest one."""
-    return (rows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id").select("hash", "first_id"))
+def _with_holders(rows: DataFrame) -> DataFrame:
+    """Add the smallest and largest document that has each hash, in one shuffle.
+
+    A hash has one row per document at most, so even a passage that a third of all documents share is a small part of
+    all rows.  Its rows spill to disk while they are compared.
+    """
+    same = Window.partitionBy("hash")
+    return rows.select("*", F.min("doc_id").over(same).alias("first_id"), F.max("doc_id").over(same).alias("last_id"))
 
 
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and ``starts``: where windows begin that also occur in a document with a smaller id."""
+    """``doc_id`` and ``hashes``: the windows of each document that also occur in one with a smaller id."""
     period, cover = cover_for(length)
     anchor = length - period + 1
-    schema = "hash bigint, doc_id bigint, start int"
+    schema = "hash bigint, doc_id bigint"
+
+    def anchors_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, WindowHashes]:
+        starts = np.arange(len(words) - anchor + 1)
+        starts, hashes = starts[np.isin(starts % period, cover)], WindowHashes(words)
+        return starts, hashes.at(starts, anchor), hashes
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for doc_id, text in python_rows(batches):
                 words = (text or b"").split()
                 if doc_id is not None and len(words) >= length:
-                    starts = np.arange(len(words) - anchor + 1)
-                    starts = starts[np.isin(starts % period, cover)]
-                    yield doc_id, starts, WindowHashes(words).at(starts, anchor)
+                    yield doc_id, anchors_of(words)[1]
         return _hash_rows(found())
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for doc_id, text, shared in python_rows(batches):
-                if shared:
-                    words = text.split()
-                    # +1 where the windows that hold an anchor begin, -1 after the last of them
-                    edges = np.zeros(len(words) + 2, np.int32)
-                    shared = np.array(shared)
-                    np.add.at(edges, np.maximum(shared - period + 1, 0), 1)
-                    np.add.at(edges, shared + 1, -1)
-                    starts = np.flatnonzero(np.cumsum(edges)[:len(words) - length + 1])
-                    yield doc_id, starts, WindowHashes(words).at(starts, length)
+                words = (text or b"").split()
+                if len(words) >= length:
+                    starts, keys, hashes = anchors_of(words)
+                    starts = starts[np.isin(keys, np.array(shared, np.int64).view(np.uint64))]
+                    # A window that holds an anchor begins at most period - 1 words before it.
+                    holds = _spans(np.maximum(starts - period + 1, 0), starts + 1, len(words))
+                    yield doc_id, hashes.at(np.flatnonzero(holds[:len(words) - length + 1]), length)
         return _hash_rows(found())
 
     texts = _texts(documents)
-    placed = texts.mapInArrow(anchors, schema)
-    near = placed.join(_shared(placed), "hash").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    hashed = texts.join(near, "doc_id", "left").mapInArrow(windows, schema)
-    return (hashed.join(_shared(hashed), "hash").where("first_id < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    near = (_with_holders(texts.mapInArrow(anchors, schema)).where("first_id < last_id")
+            .groupBy("doc_id").agg(F.collect_list("hash").alias("shared")))
+    return (_with_holders(texts.join(near, "doc_id").mapInArrow(windows, schema)).where("first_id < doc_id")
+            .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in a span."""
+    edges = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(edges)[:size] > 0
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("binary").alias("text"))
 
 
-def _uncovered(words: list[bytes], starts: list[int] | None, length: int) -> list[bytes]:
-    """The words outside all windows that begin at ``starts``."""
-    if starts is None or not len(starts):
+def _uncovered(words: list[bytes], repeated: Sequence[int] | None, length: int) -> list[bytes]:
+    """The words outside all windows whose hashes are ``repeated``."""
+    if repeated is None or len(words) < length:
         return words
-    edges = np.zeros(len(words) + length + 1, np.int32)
-    np.add.at(edges, np.array(starts), 1)
-    np.add.at(edges, np.array(starts) + length, -1)
-    return [words[i] for i in np.flatnonzero(np.cumsum(edges)[:len(words)] == 0)]
+    starts = np.flatnonzero(np.isin(WindowHashes(words).all(length), np.asarray(repeated, np.int64).view(np.uint64)))
+    return [words[i] for i in np.flatnonzero(~_spans(starts, starts + length, len(words)))]
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -117,9 +123,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     one.  Rows without an id are kept whole and do not count as earlier documents; rows that repeat an id are one document.
     """
     def removed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, starts in rows:
+        for doc_id, text, repeated in rows:
             words = (text or b"").split()
-            kept = _uncovered(words, starts, length)
+            kept = _uncovered(words, repeated, length)
             yield doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")
 
     found = repeated_windows(documents, length)
@@ -135,15 +141,16 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
     found = repeated_windows(documents, length)
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([b" ".join(_uncovered(text.split(), at, length)).decode("utf-8", "replace")
-                          for text, at in zip(texts, starts)], dtype=object)
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.Series:
+        return pd.Series([None if hashes is None else
+                          b" ".join(_uncovered(text.split(), hashes, length)).decode("utf-8", "replace")
+                          for text, hashes in zip(texts, repeated)], dtype=object)
 
     joined = documents.join(found, documents["doc_id"] == found["doc_id"], "left")
-    text = F.when(found["starts"].isNull(), documents["text"]).otherwise(
-        cut(documents["text"].cast("binary"), found["starts"]))
+    text = F.when(found["hashes"].isNull(), documents["text"]).otherwise(
+        cut(documents["text"].cast("binary"), found["hashes"]))
     columns = [text.alias(name) if name == "text" else documents[name] for name in documents.columns]
-    result = joined.select(*columns, found["starts"].isNotNull().alias("_was_cut"))
+    result = joined.select(*columns, found["hashes"].isNotNull().alias("_was_cut"))
     if "n_chars" in documents.columns:
         result = result.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return result.where("not _was_cut or text != ''").drop("_was_cut")
