@@ -111,7 +111,8 @@ def duration_label(seconds) -> Column:
 def int_prefix(s) -> Column:
     """The integer at the start of a string after optional white space and sign, else null.
 
-    Like a lenient integer parse: '12x' gives 12, ' -3' gives -3, 'x1' gives null.
+    Like a lenient integer parse: '12x' gives 12, ' -3' gives -3, 'x1' gives null.  A number that no bigint holds
+    gives the largest bigint, so a search for it finds nothing instead of everything.
     """
     digits = F.regexp_extract(_col(s), r"^\s*([+-]?[0-9]+)", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.when(digits != "", F.coalesce(digits.try_cast("bigint"), F.lit(2**63 - 1)))

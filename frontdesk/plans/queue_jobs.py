@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontdesk.operators import replay as rp
+from frontdesk.operators.commands import dedupe_commands
 from frontdesk.plans.common import as_date, latest_date
 from frontdesk.sources.tables import read_table
 
 
 def keyed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The command log with each row's clinic attached and session_date filled."""
-    return rp.with_session_key(read_table(spark, data_dir, "commands"), read_table(spark, data_dir, "clinics"))
+    """The command log, one row per command, with each row's clinic attached and session_date filled."""
+    return rp.with_session_key(dedupe_commands(read_table(spark, data_dir, "commands")), read_table(spark, data_dir, "clinics"))
 
 
 def live_wait_board(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -47,8 +48,6 @@ def replay_effects(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def patient_of_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every add command with a name: its patient id (per phone, the earliest add), name and phone."""
-    from frontdesk.operators.commands import dedupe_commands
-
     adds = dedupe_commands(read_table(spark, data_dir, "commands")).filter(
         (F.col("action") == "add_patient") & F.col("name").isNotNull())
     first = adds.filter(F.col("phone").isNotNull()).groupBy("phone").agg(

@@ -8,7 +8,7 @@ compared with every other one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontdesk.schema import DEFAULT_AVG_CONSULT_SECS, DEFAULT_TIMEZONE
@@ -30,14 +30,36 @@ def generated_slug(name: Column, signup_id: Column) -> Column:
     return F.concat(base, F.lit("-"), (F.lit(1000) + F.pmod(signup_id, F.lit(9000))).cast("string"))
 
 
+def first_signups(candidates: DataFrame) -> DataFrame:
+    """The signups that come first: none before them, by (ts, signup_id), that comes first has their phone or slug.
+
+    A phone may be free because its earlier signup lost its slug to another, so signups are settled in rounds: the
+    first open one of its phone and of its slug wins, and the others with that phone or slug lose.  There are as many
+    rounds as the longest chain of signups that decide one another.
+    """
+    order = F.struct("ts", "signup_id")
+    still_open, winners = candidates.checkpoint(), candidates.limit(0)
+    while not still_open.isEmpty():
+        for key in ("phone", "slug"):
+            first = still_open.groupBy(key).agg(F.min(order).alias(f"first_{key}"))
+            still_open = still_open.join(first, key)
+        settled = still_open.where((F.col("first_phone") == order) & (F.col("first_slug") == order)).select(
+            *candidates.columns).checkpoint()
+        winners = winners.unionByName(settled)
+        still_open = still_open.select(*candidates.columns)
+        for key in ("phone", "slug"):
+            still_open = still_open.join(settled.select(key), key, "left_anti")
+        still_open = still_open.select(*candidates.columns).checkpoint()
+    return winners
+
+
 def screen_signups(signups: DataFrame, clinics: DataFrame) -> DataFrame:
     """Each distinct signup with its first failing rule (``reason``), slug and created flag.
 
     Rules in order: name_blank, phone_format (not exactly 10 digits),
     pin_format (not exactly 8 digits), pin_weak, address_blank, phone_taken
-    (a clinic has it), phone_repeated (an earlier signup that passed the rules
-    so far has it), slug_taken (a clinic, or an earlier signup that passed the
-    rules so far, has it).  The PIN itself is never part of the output.
+    (a clinic has it), phone_repeated (an earlier signup that was created has
+    it), slug_taken (a clinic, or an earlier signup that was created, has it).  The PIN itself is never part of the output.
     """
     s = signups.dropDuplicates()
 
@@ -54,57 +76,20 @@ def screen_signups(signups: DataFrame, clinics: DataFrame) -> DataFrame:
     early = (F.when(blank("name"), "name_blank").when(~phone_ok, "phone_format").when(~pin_ok, "pin_format")
              .when(weak_pin(F.col("pin")), "pin_weak").when(blank("address"), "address_blank")
              .when(F.coalesce(F.col("phone_taken"), F.lit(False)), "phone_taken"))
-    order = ("ts", "signup_id")
-    before = Window.unboundedPreceding, -1
     s = s.withColumn("early", early)
-    by_phone = Window.partitionBy("phone").orderBy(*order).rowsBetween(*before)
-    s = s.withColumn("phone_repeated", F.coalesce(
-        F.sum(F.col("early").isNull().cast("int")).over(by_phone) > 0, F.lit(False)))
-    s = s.withColumn("upto7", F.when(F.col("early").isNull() & F.col("phone_repeated"), "phone_repeated")
-                     .otherwise(F.col("early")))
-    by_slug = Window.partitionBy("slug").orderBy(*order).rowsBetween(*before)
-    slug_taken = (F.coalesce(F.col("slug_in_registry"), F.lit(False))
-                  | F.coalesce(F.sum(F.col("upto7").isNull().cast("int")).over(by_slug) > 0, F.lit(False)))
-    s = s.withColumn("reason", F.when(F.col("upto7").isNull() & slug_taken, "slug_taken").otherwise(F.col("upto7")))
+    valid = first_signups(s.where(F.col("early").isNull() & F.col("slug_in_registry").isNull()))
+    order = F.struct("ts", "signup_id")
+    phones = valid.groupBy("phone").agg(F.min(order).alias("phone_since"))
+    slugs = valid.groupBy("slug").agg(F.min(order).alias("slug_since"))
+    s = s.join(phones, "phone", "left").join(slugs, "slug", "left")
+    s = s.withColumn("reason", F.when(F.col("early").isNotNull(), F.col("early"))
+                     .when(F.col("phone_since") < order, "phone_repeated")
+                     .when(F.col("slug_in_registry").isNotNull() | (F.col("slug_since") < order), "slug_taken"))
     created = F.col("reason").isNull()
     return s.select("signup_id", "ts", "name", "phone", "address", "pin", "slug", created.alias("created"),
                     "reason")
 
 
-REGISTER_CLINICS_JOB_SQL = r"""
-WITH s AS (SELECT DISTINCT * FROM signups),
-k AS (
-  SELECT s.*, coalesce(s.slug, regexp_replace(lower(s.name), '[^a-z0-9]+', '-', 'g') || '-'
-                        || CAST(1000 + (s.signup_id % 9000 + 9000) % 9000 AS VARCHAR)) AS the_slug
-  FROM s),
-e AS (
-  SELECT k.*,
-    CASE WHEN name IS NULL OR trim(name) = '' THEN 'name_blank'
-         WHEN NOT coalesce(regexp_full_match(phone, '[0-9]{10}'), false) THEN 'phone_format'
-         WHEN NOT coalesce(regexp_full_match(pin, '[0-9]{8}'), false) THEN 'pin_format'
-         WHEN length(pin) = 8 AND (pin = repeat(substr(pin, 1, 1), 8) OR pin = repeat(substr(pin, 1, 2), 4)
-              OR strpos('0123456789', pin) > 0 OR strpos('1234567890', pin) > 0
-              OR strpos('9876543210', pin) > 0 OR strpos('0987654321', pin) > 0) THEN 'pin_weak'
-         WHEN address IS NULL OR trim(address) = '' THEN 'address_blank'
-         WHEN phone IN (SELECT phone FROM clinics WHERE phone IS NOT NULL) THEN 'phone_taken' END AS early
-  FROM k),
-p AS (
-  SELECT e.*, CASE WHEN early IS NULL AND coalesce(sum(CASE WHEN early IS NULL THEN 1 ELSE 0 END) OVER (
-             PARTITION BY phone ORDER BY ts, signup_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0
-           THEN 'phone_repeated' ELSE early END AS upto7
-  FROM e),
-q AS (
-  SELECT p.*, CASE WHEN upto7 IS NULL AND (the_slug IN (SELECT slug FROM clinics WHERE slug IS NOT NULL)
-             OR coalesce(sum(CASE WHEN upto7 IS NULL THEN 1 ELSE 0 END) OVER (
-                PARTITION BY the_slug ORDER BY ts, signup_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0)
-           THEN 'slug_taken' ELSE upto7 END AS reason
-  FROM p)
-SELECT signup_id, reason IS NULL AS created, reason, the_slug AS slug,
-       CASE WHEN reason IS NULL THEN signup_id END AS clinic_id
-FROM q
-"""
-
-
 def register_clinics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every distinct signup and report (signup_id, created, reason, slug, clinic_id)."""
     s = screen_signups(read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "clinics"))

@@ -42,6 +42,8 @@ def counters_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clinics
     rows = (batch.filter(F.col("action").isin(*ACTIONS)).join(c, "clinic_id")
             .withColumn("session_date", F.coalesce("session_date", local_date("ts", "timezone")))
             .select("cmd_id", *K, "ts", "action").dropDuplicates(["cmd_id"]))
+    # Also the sessions of commands seen before: a run that broke off may have stored commands but not their counts.
+    touched = rows.select(*K).distinct().checkpoint()
     if table_exists(spark, seen_path):
         rows = rows.join(spark.read.parquet(seen_path).select("session_date", "cmd_id"),
                          ["session_date", "cmd_id"], "left_anti")
@@ -49,7 +51,6 @@ def counters_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clinics
     # would see them as already seen.
     rows = rows.checkpoint()
     rows.write.mode("append").partitionBy("session_date").parquet(seen_path)
-    touched = rows.select(*K).distinct()
     if touched.isEmpty():
         return
     seen = spark.read.parquet(seen_path).join(touched, K, "left_semi")

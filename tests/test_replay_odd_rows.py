@@ -24,6 +24,7 @@ def write_tables(spark, folder):
         (1, t(3, 0), t(3, 0), 1, day, "open_session", None, None, None, None),
         (2, t(3, 5), t(3, 5), 1, day, "add_patient", "A", "9000000001", None, None),
         (2, t(3, 5), t(3, 9), 1, day, "add_patient", "A", "9000000001", None, None),  # repeated delivery
+        (2, t(3, 50), t(3, 51), 1, day, "add_patient", "A", "9000000001", None, None),  # and one with another time
         (4, t(3, 6), t(3, 6), 1, None, "add_patient", "B", None, None, None),  # date filled: 08:36 local
         (3, t(3, 6), t(3, 6), 1, day, "add_patient", None, None, None, None),  # nameless, ties with 4
         (5, t(3, 7), t(3, 7), 1, day, "Call_Next", None, None, None, None),  # mistyped action

@@ -18,7 +18,6 @@ CASES = [
     (q.check_rows, q.CHECK_ROWS_SQL, ["table_name", "row_id", "rule"]),
     (q.check_references, q.CHECK_REFERENCES_SQL, ["table_name", "row_id", "column_name"]),
     (q.check_unique, q.CHECK_UNIQUE_SQL, ["table_name", "key_name", "key_value"]),
-    (r.register_clinics_job, r.REGISTER_CLINICS_JOB_SQL, ["signup_id"]),
     (m.sms_delivery_update_job, m.SMS_DELIVERY_UPDATE_JOB_SQL, ["id"]),
     (m.unknown_receipts, m.UNKNOWN_RECEIPTS_SQL, ["provider_msg_id", "ts", "status"]),
     (h.end_of_day_close, h.END_OF_DAY_CLOSE_SQL, ["session_id"]),

@@ -6,6 +6,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from frontdesk.plans import command_jobs
 from frontdesk.sources.tables import read_table
@@ -62,3 +63,18 @@ def test_counters_stream_matches_batch(spark, sf001, tmp_path):
 def test_late_commands_stream_matches_batch(spark, sf001):
     got = ingest.stream_late_commands(spark, sf001)
     assert_same(got, duckdb_frame(sf001, STREAM_LATE_COMMANDS_SQL), ["cmd_id"])
+
+
+def test_counters_survive_a_stop_between_their_two_writes(spark, sf0001, tmp_path, monkeypatch):
+    batch, clinics = read_table(spark, sf0001, "commands"), read_table(spark, sf0001, "clinics")
+    work = str(tmp_path / "work")
+
+    def broken(_):
+        raise RuntimeError("stopped before the counters were written")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(counters, "session_counts", broken)
+        counters.counters_batch(spark, batch, 0, clinics, work)
+    counters.counters_batch(spark, batch, 0, clinics, work)
+    got = counters.current_counters(spark, work).select("clinic_id", "session_date", "issued", "commands_seen")
+    assert_same(got, duckdb_frame(sf0001, STREAM_SESSION_COUNTERS_SQL), ["clinic_id", "session_date"])
