@@ -81,7 +81,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for doc_id, text, shared in python_rows(batches):
-                words = (text or b"").split()
+                words = text.split() if shared else []
                 if len(words) >= length:
                     starts, keys, hashes = anchors_of(words)
                     starts = starts[np.isin(keys, np.array(shared, np.int64).view(np.uint64))]
@@ -93,7 +93,8 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     texts = _texts(documents)
     near = (_with_holders(texts.mapInArrow(anchors, schema)).where("first_id < last_id")
             .groupBy("doc_id").agg(F.collect_list("hash").alias("shared")))
-    return (_with_holders(texts.join(near, "doc_id").mapInArrow(windows, schema)).where("first_id < doc_id")
+    # A left join, like the one that will cut the texts, so both can share one shuffle of them.
+    return (_with_holders(texts.join(near, "doc_id", "left").mapInArrow(windows, schema)).where("first_id < doc_id")
             .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
 
 
