@@ -9,6 +9,7 @@ bit field from which positions no continuation exists.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -22,7 +23,9 @@ from frontdesk.llm.tables import ROWS_AT_ONCE
 
 SPACE = "▁"
 #: Remembered encodings and checks per Python worker.  Beyond it they are forgotten and found anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
+#: Longer words are encoded each time, so that a few huge ones do not fill the memory.
+REMEMBERED_LENGTH = 100
 _NEVER = float("-inf")
 
 
@@ -34,9 +37,11 @@ class _Remembered(dict):
         self.compute = compute
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -148,6 +153,12 @@ class PieceEncoder:
         return self.library.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder per Python worker, which its tasks share."""
+    return PieceEncoder(model)
+
+
 def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded_text`` of every row; a null or empty text has no ids and decodes to an empty one.
 
@@ -157,7 +168,7 @@ def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE // 5):
                 part = batch.slice(start, ROWS_AT_ONCE // 5)
