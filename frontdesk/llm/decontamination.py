@@ -61,7 +61,7 @@ class BenchmarkIndex:
         hashes = [WindowHashes(_words(text)).all(SHINGLE_WORDS) for _, text in items]
         prints = np.array([fingerprint(h) for h in hashes], np.int64).view(np.uint64)
         near = np.array([sum(1 << bit for bit in flipped) for n in range(radius // _BLOCKS + 1)
-                         for flipped in combinations(range(_BLOCK_BITS), n)], np.uint64)
+                         for flipped in combinations(range(_BLOCK_BITS), n)], np.uint16)
         keys, holders = [], []
         for block in range(_BLOCKS):
             values = (_block(prints, block)[:, None] ^ near).ravel()
@@ -88,7 +88,7 @@ class BenchmarkIndex:
 
 
 def _block(prints: np.ndarray, block: int) -> np.ndarray:
-    return (prints >> np.uint64(_BLOCK_BITS * block)) & np.uint64((1 << _BLOCK_BITS) - 1)
+    return (prints >> np.uint64(_BLOCK_BITS * block)).astype(np.uint16)
 
 
 def _window_prints(hashes: np.ndarray, starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
