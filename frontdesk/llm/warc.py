@@ -138,6 +138,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     ``digest_so_far`` and ``bytes_so_far`` cover the payload up to and including the row's ``content``, so the row with
     ``last_chunk`` describes all of it.  A revisit has one row with no content and the figures of the payload it stands for.
+    Each partition of ``archives`` is one task; ``write_archives`` returns one archive in each.
     """
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (path,) in rows:
@@ -145,4 +146,4 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
             with store.open_input_file(root) as compressed, gzip.GzipFile(fileobj=compressed) as stream:
                 yield from read_records(stream, chunk_bytes)
 
-    return map_rows(archives.select("path").repartition("path"), read, CHUNK_SCHEMA)
+    return map_rows(archives.select("path"), read, CHUNK_SCHEMA)
