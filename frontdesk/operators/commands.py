@@ -19,12 +19,12 @@ _PAYLOAD = ("ts", "clinic_id", "session_date", "action", "name", "phone", "token
 
 
 def dedupe_commands(commands: DataFrame) -> DataFrame:
-    """One row per cmd_id: the delivery with the earliest received_at.
+    """One row per cmd_id: the delivery with the earliest received_at, then the earliest ts.
 
     Shuffles on cmd_id only, which spreads evenly however skewed the clinics
     are; partial aggregation drops local copies before the shuffle.
     """
-    first = F.min_by(F.struct(*_PAYLOAD), "received_at")
+    first = F.min_by(F.struct(*_PAYLOAD), F.struct("received_at", "ts"))
     return commands.groupBy("cmd_id").agg(first.alias("c"), F.min("received_at").alias("received_at")).select(
         "cmd_id", *[F.col(f"c.{c}").alias(c) for c in _PAYLOAD], "received_at")
 
@@ -49,9 +49,9 @@ def invalid_reason(action="action", name="name", token_number="token_number", se
     return (
         F.when(a.isNull() | ~a.isin(*ACTIONS), F.lit("unknown_action"))
         .when(~F.col(clinic_known), F.lit("unknown_clinic"))
-        .when((a == "add_patient") & F.col(name).isNull(), F.lit("missing_name"))
-        .when(a.isin("skip", "no_show", "requeue") & F.col(token_number).isNull(), F.lit("missing_token"))
-        .when((a == "set_avg_time") & F.col(seconds).isNull(), F.lit("missing_seconds"))
+        .when((a == "add_patient") & F.col(name).isNull(), F.lit("no_name"))
+        .when(a.isin("skip", "no_show", "requeue") & F.col(token_number).isNull(), F.lit("no_token_number"))
+        .when((a == "set_avg_time") & F.col(seconds).isNull(), F.lit("no_seconds"))
     )
 
 

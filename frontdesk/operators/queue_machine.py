@@ -22,8 +22,8 @@ Rules, per command:
 * ``skip`` turns a waiting token into skipped; waiting tokens behind it move
   up one place.  Unknown numbers and tokens not waiting are rejected.
 * ``no_show`` turns the serving token into a no-show; nothing is logged.
-* ``requeue`` issues a new token at the tail for a finished token, linked to
-  it by ``requeued_from``.
+* ``requeue`` issues a new token at the tail for a skipped token, linked to
+  it by ``requeued_from``; the skipped one stays skipped.
 * ``set_avg_time`` sets the average and switches to manual mode for the rest
   of the day; seconds must be positive.
 * ``close_session`` marks the session inactive and turns waiting tokens into
@@ -211,8 +211,8 @@ class SessionQueue:
         return out
 
     def _apply(self, cmd_id, ts, action, token_number, seconds, has_name):
-        def reject(reason):
-            return [_row(kind="reject", cmd_id=cmd_id, ts_us=ts, action=action, reason=reason)]
+        def reject(reason, ref_id=None):
+            return [_row(kind="reject", cmd_id=cmd_id, ts_us=ts, action=action, reason=reason, ref_id=ref_id)]
 
         if action == "open_session":
             if self.opened:
@@ -227,7 +227,7 @@ class SessionQueue:
 
         if action == "add_patient":
             if not has_name:
-                return reject("missing_name")
+                return reject("no_name")
             i, pos = self._issue(cmd_id, ts, None)
             return [_row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=cmd_id,
                          token_number=i + 1, queue_order=pos, waiting=self._waiting_count(), patient_cmd=cmd_id)]
@@ -269,7 +269,7 @@ class SessionQueue:
 
         if action in ("skip", "no_show", "requeue"):
             if token_number is None:
-                return reject("missing_token")
+                return reject("unknown_token" if action == "requeue" else "no_token_number")
             i = self.by_number.get(int(token_number))
             if i is None:
                 return reject("unknown_token")
@@ -296,8 +296,8 @@ class SessionQueue:
                         _row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=self.ids[i],
                              token_number=i + 1, queue_order=self.qorder[i], waiting=self._waiting_count(),
                              patient_cmd=self.patient_cmd(i))]
-            if st in ("waiting", "serving"):
-                return reject("still_queued")
+            if st != "skipped":
+                return reject("not_skipped", self.ids[i])
             j, pos = self._issue(cmd_id, ts, self.ids[i])
             return [_row(kind="applied", cmd_id=cmd_id, ts_us=ts, action=action, token_id=cmd_id,
                          token_number=j + 1, queue_order=pos, ref_id=self.ids[i],

@@ -18,8 +18,8 @@ from frontdesk.operators.commands import (
     first_open_window,
     with_clinic,
 )
-from frontdesk.operators.ranking import rank_within
 from frontdesk.schema import ACTIONS, DEFAULT_AVG_CONSULT_SECS
+from frontdesk.sources.requests import parse_requests
 from frontdesk.sources.tables import read_table
 
 # Shared SQL prefix: commands once per cmd_id (earliest delivery), with the clinic and local session date.
@@ -70,6 +70,14 @@ def ingest_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def quarantined_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw command and request body that no job can use, and why."""
+    _, commands = clean_commands(_commands(spark, data_dir), read_table(spark, data_dir, "clinics"))
+    bodies = parse_requests(read_table(spark, data_dir, "api_requests")).filter("corrupt")
+    return commands.select(F.lit("commands").alias("source"), F.col("cmd_id").alias("id"), "received_at", "reason").union(
+        bodies.select(F.lit("api_requests"), "req_id", "received_at", F.lit("corrupt_body")))
+
+
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Write the clean log (partitioned by session_date) and the quarantine under ``out_dir``.
 
@@ -85,41 +93,6 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, in
     return {"clean_added": added, "quarantined_added": bad}
 
 
-ISSUE_TOKENS_SQL = _KEYED + """
-SELECT cmd_id AS token_id, clinic_id, session_date, accepted,
-       CASE WHEN accepted THEN row_number() OVER (PARTITION BY clinic_id, session_date, accepted
-                                                  ORDER BY ts, cmd_id) END::INTEGER AS token_number
-FROM (SELECT *, name IS NOT NULL AND after_open AS accepted FROM ko WHERE action = 'add_patient')
-"""
-
-
-def issue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each session's accepted additions 1, 2, 3 without gaps.
-
-    An add is accepted when it has a name and follows the session's first
-    open_session; its number is its rank among the accepted adds.
-    """
-    k = first_open_window(_keyed(spark, data_dir).filter(F.col("action").isin("add_patient", "open_session")))
-    adds = k.filter(F.col("action") == "add_patient").withColumn(
-        "accepted", F.col("name").isNotNull() & F.col("after_open"))
-    cols = ["cmd_id", "clinic_id", "session_date", "ts"]
-    ranked = rank_within(adds.filter("accepted").select(*cols), ["clinic_id", "session_date"],
-                         [F.col("ts"), F.col("cmd_id")], name="token_number")
-    numbered = ranked.select(*cols, F.lit(True).alias("accepted"), F.col("token_number").cast("int"))
-    refused = adds.filter(~F.col("accepted")).select(*cols, F.lit(False).alias("accepted"),
-                                                     F.lit(None).cast("int").alias("token_number"))
-    return numbered.unionByName(refused).select(
-        F.col("cmd_id").alias("token_id"), "clinic_id", "session_date", "accepted", "token_number")
-
-
-def issue_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adds that issued no token, with reason ``no_session`` (or ``missing_name``)."""
-    k = first_open_window(_keyed(spark, data_dir).filter(F.col("action").isin("add_patient", "open_session")))
-    adds = k.filter(F.col("action") == "add_patient")
-    return adds.filter(~F.col("after_open") | F.col("name").isNull()).select(
-        "cmd_id", F.when(~F.col("after_open"), "no_session").otherwise("missing_name").alias("reason"))
-
-
 OVERRIDE_AVERAGE_SQL = _KEYED + """
 , r AS (
   SELECT *, CASE WHEN NOT after_open THEN 'no_session'
@@ -332,7 +305,7 @@ def resolve_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_PATIENTS_SQL = _KEYED + """
-, a AS (SELECT * FROM d WHERE action = 'add_patient'),
+, a AS (SELECT * FROM d WHERE action = 'add_patient' AND name IS NOT NULL),
 g AS (SELECT phone, arg_min(cmd_id, (ts, cmd_id)) AS first_id, min(ts) AS first_ts,
              arg_max(name, (ts, cmd_id)) AS last_name, max(ts) AS last_ts
       FROM a WHERE phone IS NOT NULL GROUP BY phone)
@@ -348,19 +321,21 @@ SELECT cmd_id, name, phone, ts, ts FROM a WHERE phone IS NULL
 
 
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient store after merging the adds of the command log (the whole new store).
+    """The patient store after merging the named adds of the command log (the whole new store).
 
     Known phones keep id and created_at and take the latest add's name and
     time; new phones are inserted with the earliest add's id; each add
     without a phone inserts its own row; untouched patients stay as they were.
     """
-    adds = dedupe_commands(_commands(spark, data_dir)).filter(F.col("action") == "add_patient")
+    adds = dedupe_commands(_commands(spark, data_dir)).filter(
+        (F.col("action") == "add_patient") & F.col("name").isNotNull())
     order = F.struct("ts", "cmd_id")
     g = adds.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
         F.min_by(F.struct("cmd_id", "ts"), order).alias("first"), F.max_by("name", order).alias("last_name"),
         F.max("ts").alias("last_ts"), F.lit(True).alias("seen"))
     p = read_table(spark, data_dir, "patients")
-    j = p.join(g, "phone", "full_outer")
+    # Patients without a phone match nothing; in the join they would all land in one task.
+    j = p.filter(F.col("phone").isNotNull()).join(g, "phone", "full_outer")
     seen = F.coalesce(F.col("seen"), F.lit(False))
     merged = j.select(
         F.coalesce(F.col("id"), F.col("first.cmd_id")).alias("id"),
@@ -369,7 +344,7 @@ def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(seen, F.col("last_ts")).otherwise(F.col("updated_at")).alias("updated_at"))
     walk_ins = adds.filter(F.col("phone").isNull()).select(
         F.col("cmd_id").alias("id"), "name", "phone", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return merged.unionByName(walk_ins)
+    return merged.unionByName(p.filter(F.col("phone").isNull()).select(*merged.columns)).unionByName(walk_ins)
 
 
 def write_patients(spark: SparkSession, data_dir: str, out_dir: str) -> str:

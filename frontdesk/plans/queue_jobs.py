@@ -106,6 +106,37 @@ def _per_action(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
         "accepted", F.col("kind") == "applied").withColumn("ts", F.timestamp_micros("ts_us"))
 
 
+def _outcomes(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
+    """What each command of one action did or why it was refused, also at clinics that are not registered.
+
+    A command whose day is unknown belongs to no session.
+    """
+    keyed = keyed_commands(spark, data_dir)
+    replayed = rp.replay(keyed).filter(F.col("kind").isin("applied", "reject") & (F.col("action") == action)).select(
+        "cmd_id", "clinic_id", "session_date", "ref_id", "token_id", "token_number", "queue_order", "reason")
+    undated = keyed.filter((F.col("action") == action) & F.col("session_date").isNull()).select(
+        "cmd_id", "clinic_id", "session_date", F.lit("no_session").alias("reason"))
+    return replayed.unionByName(undated, allowMissingColumns=True)
+
+
+def issue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every add with the number of the token it issued, or null when it was refused.
+
+    Accepted requeues take numbers from the same sequence (see ``requeue_outcomes``).
+    """
+    return _outcomes(spark, data_dir, "add_patient").select(
+        F.col("cmd_id").alias("token_id"), "clinic_id", "session_date", F.col("reason").isNull().alias("accepted"),
+        "token_number")
+
+
+def requeue_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requeue with the skipped token it brings back, the new token and its place, or why it was refused
+    (``no_session``, ``unknown_token``, ``not_skipped``)."""
+    return _outcomes(spark, data_dir, "requeue").select(
+        "cmd_id", "clinic_id", "session_date", F.col("ref_id").alias("origin_token_id"),
+        F.col("token_id").alias("new_token_id"), F.col("token_number").alias("new_token_number"), "queue_order", "reason")
+
+
 def call_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call_next command: the token finished (and its duration), the token called, the new average
     and the waiting count.  A call on an empty queue still finishes the serving token and calls nobody;

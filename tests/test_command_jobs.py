@@ -12,7 +12,6 @@ from tests.compare import assert_same, duckdb_frame
 
 CASES = [
     (c.ingest_commands, c.INGEST_COMMANDS_SQL, ["cmd_id"]),
-    (c.issue_tokens, c.ISSUE_TOKENS_SQL, ["token_id"]),
     (c.override_average, c.OVERRIDE_AVERAGE_SQL, ["cmd_id"]),
     (c.close_sessions, c.CLOSE_SESSIONS_SQL, ["clinic_id", "session_date"]),
     (c.open_sessions, c.OPEN_SESSIONS_SQL, ["clinic_id", "session_date"]),

@@ -87,7 +87,7 @@ def test_requeue_issues_a_linked_token_at_the_tail():
             (6, 5, "requeue", 2, None)]
     q, rows = run(cmds)
     assert q.ids == [2, 3, 5] and q.origin == [None, None, 2]
-    assert [f(r, "reason") for r in kind(rows, "reject")] == ["still_queued"]
+    assert [f(r, "reason") for r in kind(rows, "reject")] == ["not_skipped"]
     assert q.patient_cmd(2) == 2
 
 

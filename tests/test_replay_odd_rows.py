@@ -49,7 +49,7 @@ def test_replay_handles_odd_rows(spark, tmp_path):
     assert tokens[2].status == "done" and tokens[4].status == "serving"
     assert tokens[4].session_date == dt.date(2024, 12, 1)
     rejected = effects.filter("kind = 'reject'").collect()
-    assert {r.cmd_id: r.reason for r in rejected} == {3: "missing_name", 7: "missing_token", 10: "no_session"}
+    assert {r.cmd_id: r.reason for r in rejected} == {3: "no_name", 7: "no_token_number", 10: "no_session"}
     assert [r.session_date for r in rejected if r.cmd_id == 10] == [dt.date(2024, 12, 2)]
     consult = effects.filter("kind = 'consult'").collect()
     assert [(r.token_id, r.duration) for r in consult] == [(2, 600)]
@@ -65,3 +65,21 @@ def test_live_board_counts_nameless_adds(spark, tmp_path):
     # on the board every add issues a token: 2 done, 3 (nameless) serving, 4 waiting one place behind
     assert [(b.token_id, b.status, b.tokens_ahead) for b in board] == [(3, "serving", None), (4, "waiting", 1)]
     assert board[0].patient_name is None and board[1].est_wait_seconds == 600
+
+
+def test_adds_and_requeues_share_one_number_sequence(spark, tmp_path):
+    folder, day = str(tmp_path), dt.date(2024, 12, 1)
+    write_tables(spark, folder)
+    log = [(1, "open_session", None, None), (2, "add_patient", "A", None), (3, "add_patient", "B", None),
+           (4, "skip", None, 1), (5, "requeue", None, 1), (6, "requeue", None, 2), (7, "requeue", None, 9),
+           (8, "add_patient", "C", None), (9, "requeue", None, None), (10, "add_patient", None, None)]
+    rows = [(n, t(4, n), t(4, n), 1, day, action, name, None, token, None) for n, action, name, token in log]
+    rows.append((11, t(4, 11), t(4, 11), 99, None, "requeue", None, None, 1, None))  # unknown clinic, so no local day
+    spark.createDataFrame(rows, schema_of("commands")).write.mode("overwrite").parquet(f"{folder}/commands.parquet")
+    issued = {r.token_id: r.token_number for r in queue_jobs.issue_tokens(spark, folder).collect()}
+    assert issued == {2: 1, 3: 2, 8: 4, 10: None}
+    outcomes = {r.cmd_id: tuple(r)[3:] for r in queue_jobs.requeue_outcomes(spark, folder).collect()}
+    assert outcomes == {5: (2, 5, 3, 2, None), 6: (3, None, None, None, "not_skipped"),
+                        7: (None, None, None, None, "unknown_token"), 9: (None, None, None, None, "unknown_token"),
+                        11: (None, None, None, None, "no_session")}
+    assert queue_jobs.replay_effects(spark, folder).filter("kind = 'token' and status = 'skipped'").count() == 1
