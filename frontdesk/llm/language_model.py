@@ -1,41 +1,49 @@
 """A hierarchical Pitman-Yor language model, trained and applied to a whole corpus.
 
-Each restaurant serves the words that follow one kind of word ending, and all restaurants share a parent that knows no
-context.  A word's customers sit at tables, and every table is a customer of the parent, so a word that is rare after one
-ending borrows from how common it is elsewhere.  Gibbs sampling seats the customers of a word again and again, given
-everybody else's tables, and the predictive probabilities are averaged over the last samples.
-
-Word counts are gathered with one shuffle.  Words are sampled in parallel against restaurant totals that are refreshed
-between passes.  A bounded list of frequent words is scored where the text is; all other words meet the model in a join.
+Each word has a restaurant for the words that follow it, and all restaurants share a parent that knows no context.  A
+pair's customers sit at tables, and every table is a customer of the parent, so a word that was rarely or never seen after
+another borrows from how many words it follows.  Gibbs sampling seats the customers of a pair again and again, given
+everybody else's tables, and the tables are averaged over the last samples.
+
+Words are known by 64-bit hashes.  Word pairs are counted where the text is, then added up in one shuffle.  A pair that
+occurs once always has one table, so only repeated pairs are sampled.  A bounded list of frequent pairs is scored where the
+text is; all other pairs meet the model in a join.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
-from collections import Counter
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from frontdesk.llm.tables import map_rows, python_rows
+from frontdesk.llm.tables import ROWS_AT_ONCE
+from frontdesk.spark import scratch_dir
 
 #: Ends a text, and stands before its first word.  No word contains white space.
 END = b"\n"
-#: The low five bits of a word's last byte: its last letter, whatever the case.
-CONTEXTS = 32
 STRENGTH = 1.0
-#: Words scored where the text is.  With their probabilities in every context they take about 13 MB.
-FREQUENT_WORDS = 100_000
-_COUNTED_AT_ONCE = 500_000
+#: Pairs scored where the text is.  With their figures they take about 24 MB.
+FREQUENT_PAIRS = 1_000_000
+_COUNTED_AT_ONCE = 1_000_000
 _BURN_IN_PASSES = 2
 _SAMPLES = 3
+#: Stands for "any word" in the model's table, whose rows are pairs, words without context, and contexts.
+_ANY = 0
+_PARTS = pa.schema([
+    ("row", pa.int64()), ("place", pa.int32()), ("context", pa.int64()), ("word", pa.int64()), ("doc_id", pa.int64()),
+    ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
+    ("chance", pa.float64())])
 
 
 def text_tokens(text: bytes | None) -> list[bytes]:
@@ -43,185 +51,205 @@ def text_tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def contexts_of(tokens: list[bytes]) -> np.ndarray:
-    """The context of each token, from the word before it."""
-    last = np.fromiter((token[-1] for token in tokens), np.uint8, len(tokens))
-    return np.concatenate([[END[-1]], last[:-1]]).astype(np.int64) % CONTEXTS
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word``, its ``total`` and ``follows``: counts by context, packed as count * CONTEXTS + context.
-
-    Tasks count first, and send on what they have whenever it fills their memory, so a context may appear repeatedly.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for (text,) in python_rows(batches):
-            tokens = text_tokens(text)
-            counts.update(zip(tokens, [END[-1] % CONTEXTS, *(token[-1] % CONTEXTS for token in tokens[:-1])]))
-            if len(counts) >= _COUNTED_AT_ONCE:
-                yield _packed(counts)
-                counts.clear()
-        if counts:
-            yield _packed(counts)
+def _word_pairs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and the word of every token in some texts, and how many tokens each text has."""
+    tokens = list(map(text_tokens, texts))
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(tokens)), np.uint64, sizes.sum()).view(np.int64)
+    # The end of one text is what stands before the next.
+    return np.roll(words, 1), words, sizes
 
-    return (texts.mapInArrow(count, "word binary, follows bigint").groupBy("word")
-            .agg(F.sum(F.shiftright("follows", 5)).alias("total"), F.collect_list("follows").alias("follows")))
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
-def _packed(counts: Counter) -> pa.RecordBatch:
-    words, contexts = zip(*counts)
-    numbers = np.fromiter(counts.values(), np.int64, len(counts)) * CONTEXTS + np.array(contexts)
-    return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(numbers)], ["word", "follows"])
 
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``context``, ``word`` and the ``count`` of that pair.  Tasks count first, and send on what fills their memory."""
+    def counted(waiting: list[tuple]) -> pa.RecordBatch:
+        contexts, words = map(np.concatenate, zip(*waiting))
+        counts = pa.table({"context": contexts, "word": words}).group_by(["context", "word"], use_threads=False).aggregate(
+            [([], "count_all")])
+        return counts.select(["context", "word", "count_all"]).rename_columns(["context", "word", "count"])
 
-def seat(customers: np.ndarray, pull: np.ndarray, discount: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in _slices(batches):
+            contexts, words, _ = _word_pairs(batch.column(0).to_pylist())
+            waiting.append((contexts, words))
+            size += len(words)
+            if size >= _COUNTED_AT_ONCE:
+                yield from counted(waiting).to_batches(max_chunksize=100_000)
+                waiting, size = [], 0
+        if waiting:
+            yield from counted(waiting).to_batches(max_chunksize=100_000)
+
+    return (texts.mapInArrow(count, "context bigint, word bigint, count bigint").groupBy("context", "word")
+            .agg(F.sum("count").alias("count")))
+
+
+def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """How many tables the customers of each word take when they sit down one after another.
 
     ``pull`` is the weight of a new table.  The first customers are seated singly and later ones in blocks of an eighth of
     those seated before, in which the chance of a new table hardly changes.
     """
-    customers, pull, discount = (np.broadcast_to(x, customers.shape).ravel() for x in (customers, pull, discount))
     tables = (customers > 0).astype(float)
     waiting, seated = np.flatnonzero(customers > 1), 1
     while len(waiting):
         block = max(1, seated // 8)
-        chance = pull[waiting] / (pull[waiting] + seated - discount[waiting] * tables[waiting])
+        chance = pull[waiting] / (pull[waiting] + seated - discount * tables[waiting])
         tables[waiting] += random.binomial(np.minimum(customers[waiting] - seated, block), chance)
         seated += block
         waiting = waiting[customers[waiting] > seated]
     return tables
 
 
-@dataclass
-class Restaurants:
-    """Totals per context, with the parent restaurant last: customers, tables and discounts."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    discounts: np.ndarray
-    words: int
-
-    def new_table(self) -> np.ndarray:
-        """The share of each restaurant's probability that comes from its parent."""
-        return (STRENGTH + self.discounts * self.tables) / (STRENGTH + self.customers)
-
-    def unseen(self) -> np.ndarray:
-        """Probability of a word that was never seen, by context."""
-        return self.new_table()[:-1] * self.new_table()[-1] / (self.words + 1)
-
-    def sample(self, counts: np.ndarray, sweeps: int, random: np.random.Generator) -> Iterator[tuple]:
-        """Gibbs sweeps over some words (rows) in all contexts: tables, parent's tables, and probabilities without
-        and with context."""
-        weight = STRENGTH + self.discounts * self.tables
-        tables = np.minimum(counts, 1).astype(float)
-        top = np.minimum(tables.sum(axis=1), 1)
-        for _ in range(sweeps):
-            parent = self._parent(tables, top)
-            tables = seat(counts, weight[:-1] * parent[:, None], self.discounts[:-1], random).reshape(counts.shape)
-            top = seat(tables.sum(axis=1).astype(np.int64), weight[-1] / (self.words + 1), self.discounts[-1], random)
-            parent = self._parent(tables, top)
-            yield tables, top, parent, ((counts - self.discounts[:-1] * tables + weight[:-1] * parent[:, None])
-                                / (STRENGTH + self.customers[:-1]))
-
-    def _parent(self, tables: np.ndarray, top: np.ndarray) -> np.ndarray:
-        weight = STRENGTH + self.discounts[-1] * self.tables[-1]
-        return ((tables.sum(axis=1) - self.discounts[-1] * top + weight / (self.words + 1))
-                / (STRENGTH + self.customers[-1]))
-
-
-def _count_matrix(follows: pa.ListArray) -> np.ndarray:
-    """Counts by word (row) and context (column) from packed lists."""
-    packed = follows.flatten().to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(len(follows)), follows.value_lengths().to_numpy(zero_copy_only=False))
-    counts = np.zeros(len(follows) * CONTEXTS, np.int64)
-    np.add.at(counts, rows * CONTEXTS + packed % CONTEXTS, packed // CONTEXTS)
-    return counts.reshape(-1, CONTEXTS)
-
-
-def _random(words: pa.Array) -> np.random.Generator:
-    return np.random.default_rng(zlib.crc32(words[0].as_py()))
-
-
-def _summed(words: DataFrame, figures) -> np.ndarray:
-    """The sum over all words of a few figures that a function finds for each batch of them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(figures(_count_matrix(batch.column("follows")), batch.column("word"))
-                    for batch in batches if batch.num_rows)
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)],
-                                             ["figure", "value"])
-
-    rows = words.select("word", "follows").mapInArrow(run, "figure int, value double").groupBy("figure").agg(
-        F.sum("value")).orderBy("figure").collect()
-    return np.array([row[1] for row in rows])
-
-
-def fit_restaurants(words: DataFrame, count: int) -> Restaurants:
-    """Sample seatings of all words until the totals of the restaurants have settled."""
-    def first(counts: np.ndarray, _: pa.Array) -> np.ndarray:
-        parents = (counts > 0).sum(axis=1)
-        return np.concatenate([counts.sum(axis=0), [parents.sum()], (counts > 0).sum(axis=0), [len(counts)],
-                               (counts == 1).sum(axis=0), [(parents == 1).sum()],
-                               (counts == 2).sum(axis=0), [(parents == 2).sum()]]).astype(float)
-
-    if not count:
-        return Restaurants(np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1), np.full(CONTEXTS + 1, 0.5), 0)
-    customers, tables, once, twice = _summed(words, first).reshape(4, CONTEXTS + 1)
-    # The usual estimate of a discount, from how many words occur once and twice.
-    fitted = Restaurants(customers, tables, np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.95), count)
-    for _ in range(_BURN_IN_PASSES):
-        def settled(counts: np.ndarray, names: pa.Array, fitted=fitted) -> np.ndarray:
-            *_, (tables, top, *_) = fitted.sample(counts, 2, _random(names))
-            return np.concatenate([tables.sum(axis=0), [top.sum()]])
-
-        tables = _summed(words, settled)
-        fitted = Restaurants(np.concatenate([customers[:-1], [tables[:-1].sum()]]), tables, fitted.discounts, count)
-    return fitted
-
-
-def word_probabilities(words: DataFrame, fitted: Restaurants) -> DataFrame:
-    """``word``, ``total`` and predictive probabilities averaged over the last samples.
-
-    ``parent`` is the probability without context, ``after`` the contexts in which the word was seen, and ``chances`` its
-    probabilities there.  In any other context it is ``parent`` times the context's share for its parent.
-    """
+def _seated(rows: DataFrame, discount: float, samples: int) -> DataFrame:
+    """Add ``seats``: the tables that ``customers`` take at the given ``pull``, averaged over some samples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                counts = _count_matrix(batch.column("follows"))
-                samples = fitted.sample(counts, _SAMPLES + 1, _random(batch.column("word")))
-                next(samples)
-                parents, chances = (sum(kind) / _SAMPLES for kind in list(zip(*samples))[2:])
-                rows, after = np.nonzero(counts)
-                ends = np.cumsum([0, *(counts > 0).sum(axis=1)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("word"), batch.column("total"), pa.array(parents),
-                     pa.ListArray.from_arrays(ends, pa.array(after.astype(np.int32))),
-                     pa.ListArray.from_arrays(ends, pa.array(chances[rows, after]))],
-                    ["word", "total", "parent", "after", "chances"])
-
-    return words.select("word", "total", "follows").mapInArrow(
-        run, "word binary, total bigint, parent double, after array<int>, chances array<double>")
+                customers = np.rint(batch.column("customers").to_numpy()).astype(np.int64)
+                pull = batch.column("pull").to_numpy()
+                random = np.random.default_rng([xxhash.xxh64_intdigest(pull.tobytes()), samples])
+                seats = sum(seat(customers, pull, discount, random) for _ in range(samples)) / samples
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seats)], [*batch.schema.names, "seats"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("seats", DoubleType())]))
+
+
+def _discount(once: int, twice: int) -> float:
+    """The usual estimate, from how many words occur once and twice."""
+    return min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.95)
+
+
+@dataclass
+class Model:
+    """Tables of a trained model.
+
+    ``pairs`` has ``context``, ``word``, ``count`` and ``seats``; ``contexts`` has each ``context`` with its ``customers``
+    and ``pull``, the weight of a new table; ``words`` has each ``word`` with its ``total`` and its ``parent`` probability,
+    the one without context.  ``unseen`` is the probability of a word that was never seen.
+    """
+
+    pairs: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+    discount: float
+    unseen: float
+    train_tokens: int
+    n_words: int
+
+    def chances(self, pairs: DataFrame) -> DataFrame:
+        """``context``, ``word``, ``base`` (log10 of the word's count + 1) and ``chance`` (log10 probability) of pairs."""
+        chance = ((F.col("count") - self.discount * F.col("seats") + F.col("pull") * F.col("parent"))
+                  / (STRENGTH + F.col("customers")))
+        return pairs.join(self.contexts, "context").join(self.words, "word").select(
+            "context", "word", F.log10(F.col("total") + 1).alias("base"), F.log10(chance).alias("chance"))
+
+    def table(self) -> DataFrame:
+        """The chances of all pairs, of words without context, and the share that each context leaves to its parent."""
+        words = self.words.select(F.lit(_ANY).cast("long").alias("context"), "word",
+                                  F.log10(F.col("total") + 1).alias("base"), F.log10("parent").alias("chance"))
+        shares = self.contexts.select("context", F.lit(_ANY).cast("long").alias("word"), F.lit(0.0).alias("base"),
+                                      F.log10(F.col("pull") / (STRENGTH + F.col("customers"))).alias("chance"))
+        return self.chances(self.pairs).unionByName(words).unionByName(shares)
+
+
+def train(texts: DataFrame) -> Model:
+    """Count the word pairs of some texts, and sample seatings until the totals of the restaurants have settled."""
+    folder = scratch_dir(texts.sparkSession, "language-model")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        rows.write.parquet(path)
+        return texts.sparkSession.read.parquet(path)
+
+    pairs = stored(count_pairs(texts), "pairs")
+    is_single = F.col("count") == 1
+    single, repeated = pairs.where(is_single), pairs.where(~is_single)
+    singles = F.count_if(is_single).cast("double").alias("tables")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("count").alias("customers"), singles), "contexts")
+    words = stored(pairs.groupBy("word").agg(F.sum("count").alias("total"), singles, F.count("*").alias("follows")), "words")
+    train_tokens, n_words, *parents = words.agg(
+        F.coalesce(F.sum("total"), F.lit(0)), F.count("*"), F.count_if(F.col("follows") == 1),
+        F.count_if(F.col("follows") == 2)).first()
+    discount = _discount(*pairs.agg(F.count_if(is_single), F.count_if(F.col("count") == 2)).first())
+    parent_discount = _discount(*parents)
+
+    def settled(seated: DataFrame, parent_tables: float, number: int) -> tuple[DataFrame, DataFrame, float, float]:
+        """Restaurants and parent probabilities, given the tables of all repeated pairs."""
+        samples = _SAMPLES if number > _BURN_IN_PASSES else 1
+        tables = F.sum("tables").alias("tables")
+        seats = F.col("seats").alias("tables")
+        now = contexts.unionByName(seated.select("context", F.lit(0).cast("long").alias("customers"), seats)).groupBy(
+            "context").agg(F.sum("customers").alias("customers"), tables)
+        now = stored(now.select("context", "customers", (STRENGTH + discount * F.col("tables")).alias("pull")),
+                     f"contexts-{number}")
+        served = words.select("word", "total", "tables").unionByName(
+            seated.select("word", F.lit(0).cast("long").alias("total"), seats)).groupBy("word").agg(
+            F.sum("total").alias("total"), F.sum("tables").alias("customers"))
+        pull = (STRENGTH + parent_discount * parent_tables) / (n_words + 1)
+        served = stored(_seated(served.withColumn("pull", F.lit(pull)), parent_discount, samples), f"words-{number}")
+        customers, parent_tables = served.agg(F.coalesce(F.sum("customers"), F.lit(0.0)),
+                                              F.coalesce(F.sum("seats"), F.lit(0.0))).first()
+        unseen = (STRENGTH + parent_discount * parent_tables) / (n_words + 1) / (STRENGTH + customers)
+        parent = (F.col("customers") - parent_discount * F.col("seats")) / (STRENGTH + customers) + unseen
+        return now, served.select("word", "total", parent.alias("parent")), unseen, parent_tables
+
+    seated = repeated.withColumn("seats", F.lit(1.0))
+    restaurants, parents, unseen, parent_tables = settled(seated, n_words, 0)
+    for number in range(1, _BURN_IN_PASSES + 2):
+        invited = repeated.join(restaurants.select("context", "pull"), "context").join(parents, "word").select(
+            "context", "word", F.col("count").alias("customers"), (F.col("pull") * F.col("parent")).alias("pull"))
+        seated = stored(_seated(invited, discount, _SAMPLES if number > _BURN_IN_PASSES else 1).select(
+            "context", "word", F.col("customers").alias("count"), "seats"), f"seats-{number}")
+        restaurants, parents, unseen, parent_tables = settled(seated, parent_tables, number)
+    return Model(single.withColumn("seats", F.lit(1.0)).unionByName(seated), restaurants, parents, discount, unseen,
+                 train_tokens, n_words)
+
+
+def _keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair."""
+    return contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64)
 
 
 @dataclass
-class FrequentWords:
-    """The model of a bounded number of words, as arrays: place by word, log10 of count + 1, log10 probabilities."""
+class FrequentPairs:
+    """The model of a bounded number of pairs, as arrays sorted by key."""
 
-    places: dict[bytes, int]
+    keys: np.ndarray
     base: np.ndarray
     chances: np.ndarray
 
     @classmethod
-    def collect(cls, words: DataFrame, fitted: Restaurants) -> FrequentWords:
-        most = words.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS)
-        rows = word_probabilities(most, fitted).collect()
-        chances = np.array([row["parent"] for row in rows])[:, None] * fitted.new_table()[:-1]
-        for place, row in enumerate(rows):
-            chances[place, row["after"]] = row["chances"]
-        return cls({bytes(row["word"]): place for place, row in enumerate(rows)},
-                   np.log10([row["total"] + 1.0 for row in rows]), np.log10(chances).astype(np.float32))
+    def collect(cls, model: Model) -> FrequentPairs:
+        # Counts are told apart by logarithm, so that few levels reach the driver however large they get.
+        level = F.floor(F.log2("count") * 8)
+        least, size = math.inf, 0
+        for at, pairs in (model.pairs.where("count > 1").groupBy(level.alias("level")).count()
+                          .orderBy(F.desc("level")).collect()):
+            size += pairs
+            if size > FREQUENT_PAIRS:
+                break
+            least = at
+        rows = model.chances(model.pairs.where(F.col("count") > 1).where(level >= F.lit(least))).toArrow()
+        context, word, base, chances = (column.to_numpy() for column in rows.columns)
+        keys = _keys(context, word)
+        order = np.argsort(keys)
+        return cls(keys[order], base[order], chances[order])
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which pairs are frequent, and the figures of all pairs, 0 where they are not."""
+        if not len(self.keys):
+            return np.zeros(len(words), bool), np.zeros(len(words)), np.zeros(len(words))
+        keys = _keys(contexts, words)
+        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[places] == keys
+        return found, np.where(found, self.base[places], 0), np.where(found, self.chances[places], 0)
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -231,43 +259,60 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     (log10 probability by add-one counts) and ``score`` (log10 probability by the model).  The end of a text is a token, so
     a null or empty text has one.  Repeated rows are trained on and scored one by one.
     """
-    texts = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                             F.col("text").cast("binary").alias("text"))
-    words = count_words(texts.where("not held_out").select("text")).checkpoint()
-    train_tokens, count = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    fitted = fit_restaurants(words, count)
-    frequent = FrequentWords.collect(words, fitted)
-
-    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        part = TaskContext.get().partitionId() << 36
-        for number, (doc_id, is_held_out, text) in enumerate(rows, part):
-            tokens = text_tokens(text)
-            contexts = contexts_of(tokens)
-            places = np.fromiter(map(frequent.places.get, tokens, repeat(-1)), np.int64, len(tokens))
-            known = places >= 0
-            found = places[known]
-            # The row of the text itself; no word contains a space, so it meets none in the join.
-            yield (number, b" %d" % number, None, doc_id, is_held_out, len(tokens), len(found),
-                   float(frequent.base[found].sum()), float(frequent.chances[found, contexts[known]].sum(dtype=float)))
-            for at in np.flatnonzero(~known).tolist():
-                yield number, tokens[at], int(contexts[at]), None, None, None, None, None, None
-
-    parts = map_rows(texts, score, "row bigint, token binary, context int, doc_id bigint, held_out boolean, "
-                                   "n_tokens bigint, n_known bigint, base double, chance double")
-    model = word_probabilities(words, fitted).withColumnRenamed("total", "seen")
-    context = F.col("context")
-    elsewhere = F.when(F.col("parent").isNull(), F.get(_literal(fitted.unseen()), context)).otherwise(
-        F.col("parent") * F.get(_literal(fitted.new_table()[:-1]), context))
-    there = F.get("chances", (F.array_position("after", context) - 1).cast("int"))
-    is_rare = context.isNotNull()
-    return (parts.join(model, parts.token == model.word, "left").groupBy("row").agg(
+    texts = documents.select(F.col("text").cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"),
+                             F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    model = train(texts.where("not held_out").select("text"))
+    frequent = FrequentPairs.collect(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = (TaskContext.get().partitionId() << 36) + 1
+        for batch in _slices(batches):
+            contexts, words, sizes = _word_pairs(batch.column("text").to_pylist())
+            rows = np.arange(first, first + len(sizes))
+            first += len(sizes)
+            found, base, chances = frequent.find(contexts, words)
+            starts = np.cumsum(sizes) - sizes
+            nothing = pa.nulls(len(sizes), pa.int32())
+            # The row of the text itself; row numbers are no hashes of words, so it meets none in the join.
+            yield _part(rows, nothing, rows, rows, batch.column("doc_id"), batch.column("held_out"), sizes,
+                        np.add.reduceat(found.astype(np.int64), starts), np.add.reduceat(base, starts),
+                        np.add.reduceat(chances, starts))
+            rare = np.flatnonzero(~found)
+            text = np.repeat(np.arange(len(sizes)), sizes)[rare]
+            is_new = batch.column("held_out").to_numpy(zero_copy_only=False)[text]
+            old, new = rare[~is_new], rare[is_new]
+            yield _part(rows[text[~is_new]], pa.nulls(len(old), pa.int32()), contexts[old], words[old])
+            # A pair may be new here, so its word and its context are looked up as well.
+            places, any_word = np.tile((new - starts[text[is_new]]).astype(np.int32), 3), np.full(len(new), _ANY)
+            yield _part(np.tile(rows[text[is_new]], 3), places, np.concatenate([contexts[new], any_word, contexts[new]]),
+                        np.concatenate([words[new], words[new], any_word]))
+
+    is_pair = (F.col("context") != _ANY) & (F.col("word") != _ANY)
+    is_word = F.col("context") == _ANY
+    # What a token adds to the counts comes from its pair if that must be known, else from its word.
+    counts = F.col("place").isNull() | is_word
+    met = texts.mapInArrow(score, from_arrow_schema(_PARTS)).join(
+        model.table().withColumnsRenamed({"base": "word_base", "chance": "found"}), ["context", "word"], "left")
+    parts = met.groupBy("row", "place").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+        (F.coalesce(F.sum("n_known"), F.lit(0)) + F.count_if(counts & F.col("found").isNotNull())).alias("n_known"),
+        (F.coalesce(F.sum("base"), F.lit(0.0)) + F.coalesce(F.sum(F.when(counts, F.col("word_base"))), F.lit(0.0)))
+        .alias("base"),
+        F.sum("chance").alias("chance"), F.sum(F.when(is_pair, F.col("found"))).alias("pair"),
+        F.sum(F.when(is_word, F.coalesce("found", F.lit(math.log10(model.unseen))))
+              .when(~is_pair, F.coalesce("found", F.lit(0.0)))).alias("apart"))
+    score = F.coalesce("chance", F.lit(0.0)) + F.coalesce("pair", "apart", F.lit(0.0))
+    return (parts.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count("seen")).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(is_rare, F.log10(F.coalesce("seen", F.lit(0)) + 1)).otherwise(F.col("base"))).alias("base"),
-        F.sum(F.when(is_rare, F.log10(F.coalesce(there, elsewhere))).otherwise(F.col("chance"))).alias("score"))
+        F.sum("n_known").alias("n_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base"), F.sum(score).alias("score"))
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
-                (F.col("base") - F.col("n_tokens") * math.log10(train_tokens + count + 1)).alias("base_score"), "score"))
+                (F.col("base") - F.col("n_tokens") * math.log10(model.train_tokens + model.n_words + 1))
+                .alias("base_score"), "score"))
 
 
-def _literal(values: np.ndarray) -> Column:
-    return F.array(*(F.lit(float(value)) for value in values))
+def _part(*columns) -> pa.RecordBatch:
+    """Rows of the scored parts; figures that only a text's own row has are null elsewhere."""
+    arrays = [column if isinstance(column, pa.Array) else pa.array(column) for column in columns]
+    arrays += [pa.nulls(len(columns[0]), kind) for kind in _PARTS.types[len(arrays):]]
+    return pa.RecordBatch.from_arrays(arrays, schema=_PARTS)

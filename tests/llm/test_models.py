@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from frontdesk.llm.additive_model import AdditiveModel
-from frontdesk.llm.language_model import score_texts
+from frontdesk.llm.language_model import score_texts, train
 from frontdesk.llm.quality_classifier import keep_good_documents, score_quality
 from frontdesk.llm.queries import id_remainder, quality_scores
 from frontdesk.llm.tables import read_table
@@ -63,3 +63,25 @@ def test_model_predicts_held_out_texts_better_than_counts(spark, sf001):
     scored = score_texts(read_table(spark, sf001, "documents"), id_remainder(7) == 2).where("held_out")
     score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert base < score < 0
+
+
+def test_held_out_copies_of_a_passage_score_far_above_the_same_words_in_another_order(spark):
+    words = [f"w{n}" for n in range(50)]
+    orders = [words, words[::-1]]
+    rows = [(n, " ".join(words)) for n in range(20)] + [(100 + n, " ".join(order)) for n, order in enumerate(orders)]
+    scored = {row.doc_id: row.score for row in score_texts(texts(spark, rows), F.col("doc_id") >= 100).collect()}
+    assert scored[100] > scored[101] / 5
+
+
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    trained = ["a b a c", "a b b", "c a b", "a a"]
+    model = train(texts(spark, list(enumerate(trained))).selectExpr("cast(text as binary) text"))
+    after = {}
+    for row in model.table().collect():
+        after.setdefault(row.context, {})[row.word] = 10 ** row.chance
+    parents = after.pop(0)
+    assert math.isclose(sum(parents.values()) + model.unseen, 1)
+    for chances in after.values():
+        share = chances.pop(0)
+        seen = sum(chances.values())
+        assert math.isclose(seen + share * (1 - sum(parents[word] for word in chances)), 1)
