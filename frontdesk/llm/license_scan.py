@@ -1,12 +1,15 @@
-"""Finding licence notices in documents by comparing passages with licence templates.
+"""Finding licence notices in documents by comparing runs of words with licence templates.
 
-Passage and template are compared by the Dice coefficient of their word pairs, where a repeated pair is shared once.  A coefficient bounds how much two sets
-may differ in size, so most passages are dropped, or meet few templates, before any pair is built.  Everything runs in built-in
-DataFrame functions.
+A run of words and a template are compared by the Dice coefficient of their word pairs, where a repeated pair is shared once.
+Line ends and punctuation do not count, so a notice is found wherever it stands.  The best run starts and ends with a pair of
+the template, and the coefficient bounds its length, so runs are only laid where enough pairs of a template are close
+together.  Everything runs in built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,25 +41,53 @@ TEMPLATES = [
 ]
 
 
-def _normal(text: Column) -> Column:
-    """Lower case, with anything but letters and digits as one space; line ends stay."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def _notice_pairs(notice: str) -> list[str]:
+    """The word pairs of a notice, in order."""
+    words = re.sub(r"[\W_]+", " ", notice.lower()).split()
+    return [" ".join(pair) for pair in zip(words, words[1:])]
+
+
+def _hits(words: str, pairs: set[str]) -> Column:
+    """Where a text has pairs that occur in some notice: structs of ``at`` and ``pair``."""
+    def pair(at: Column) -> Column:
+        return F.concat_ws(" ", F.get(words, at), F.get(words, at + 1))
+
+    firsts = {pair.split(" ")[0] for pair in pairs}
+    # Most words start no pair of a notice, which is cheaper to tell than to build the pair.
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 2),
+                      lambda at: F.get(words, at).isin(sorted(firsts)) & pair(at).isin(sorted(pairs)))
+    return F.transform(places, lambda at: F.struct(at.alias("at"), pair(at).alias("pair")))
+
+
+def _runs(threshold: float) -> Column:
+    """For each hit that starts a run similar to the notice: the first ``end`` of such a run, ``start``, and the best ``dice``."""
+    def from_hit(first: Column) -> Column:
+        start = F.get("hits", first)["at"]
 
+        def length(last: Column) -> Column:
+            return F.get("hits", last)["at"] - start + 1
 
-def _with_words(passages: DataFrame) -> DataFrame:
-    """Replace ``passage`` by its ``words`` and ``size``, the number of its word pairs."""
-    words = F.split(F.btrim(F.translate("passage", "\n", " ")), " +")
-    return passages.select("*", words.alias("words")).drop("passage").withColumn("size", F.size("words") - 1)
+        def similar(last: Column) -> Column:
+            shared = F.size(F.array_intersect(F.slice("hits", first + 1, last - first + 1)["pair"], F.col("notice")))
+            return F.struct(F.get("hits", last)["at"].alias("end"),
+                            (2 * shared / (length(last) + F.col("notice_size"))).alias("dice"))
 
+        lasts = F.sequence(first + F.col("least") - 1, F.least(first + F.col("most"), F.size("hits")) - 1)
+        # No more pairs can be shared than there are hits.
+        possible = F.filter(lasts, lambda last: 2 * (last - first + 1) >= threshold * (length(last) + F.col("notice_size")))
+        found = F.filter(F.transform(possible, similar), lambda run: run["dice"] >= threshold)
+        return F.struct(F.array_min(found["end"]).alias("end"), start.alias("start"), F.array_max(found["dice"]).alias("dice"))
 
-def _pairs(words: str) -> Column:
-    return F.array_distinct(F.transform(F.slice(words, F.lit(1), F.size(words) - 1),
-                                        lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1))))
+    return F.filter(F.transform(F.sequence(F.lit(0), F.size("hits") - F.col("least")), from_hit),
+                    lambda run: run["end"].isNotNull())
 
 
-def _passages(text: str) -> Column:
-    """Every line, every paragraph, and the whole text, each once."""
-    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n ?\n"), F.array(text)))
+def _separate(runs: Column) -> Column:
+    """How many runs there are that do not overlap."""
+    none = F.struct(F.lit(-1).alias("end"), F.lit(0).cast("long").alias("count"))
+    return F.aggregate(F.array_sort(runs), none, lambda so_far, run: F.when(
+        run["start"] > so_far["end"], F.struct(run["end"].alias("end"), (so_far["count"] + 1).alias("count"))).otherwise(so_far),
+        lambda so_far: so_far["count"])
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None,
@@ -64,20 +95,28 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
     """One row per document and licence found: ``doc_id``, ``license_id``, ``dice`` of the best passage, ``n_passages``.
 
     ``templates`` are (licence, notice) pairs; they are part of the query, so they are small enough to broadcast.
-    Passages or notices of fewer than two words match nothing, and neither do null and empty texts.
+    Passages or notices of fewer than two words match nothing, and neither do null and empty texts.  ``n_passages`` counts
+    the separate places where the licence is named.
     """
-    notices = F.array(*(F.struct(F.lit(name).alias("license_id"), _normal(F.lit(notice)).alias("passage"))
-                        for name, notice in templates or TEMPLATES))
-    known = (_with_words(documents.sparkSession.range(1).select(F.inline(notices))).where("size > 0")
-             .select("license_id", _pairs("words").alias("notice"), F.col("size").alias("notice_size")))
-    # Passages of very different size cannot be similar, so each notice is filed under the sizes that it may meet.
+    notices = [(name, pairs) for name, notice in templates or TEMPLATES if (pairs := _notice_pairs(notice))]
+    known = documents.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("license_id"), F.array(*map(F.lit, pairs)).alias("notice")) for name, pairs in notices))))
+    # Similar runs have at least the least number of hits, and at most the most pairs.
     spread = threshold / (2 - threshold)
-    known = known.withColumn("size", F.explode(F.sequence(F.ceil(F.col("notice_size") * spread - 1e-9).cast("int"),
-                                                          F.floor(F.col("notice_size") / spread + 1e-9).cast("int"))))
-    passages = (documents.select("doc_id", _normal(F.col("text")).alias("text"))
-                .select("doc_id", F.posexplode(_passages("text")).alias("number", "passage")))
-    met = _with_words(passages).join(F.broadcast(known), "size")
-    dice = 2 * F.size(F.array_intersect(_pairs("words"), F.col("notice"))) / (F.col("size") + F.col("notice_size"))
-    return (met.select("doc_id", "license_id", "number", dice.alias("dice")).where(F.col("dice") >= threshold)
-            .groupBy("doc_id", "license_id")
-            .agg(F.max("dice").alias("dice"), F.count_distinct("number").alias("n_passages")))
+    size = F.size("notice")
+    known = known.select("license_id", "notice", size.alias("notice_size"),
+                         F.ceil(size * spread - 1e-9).cast("int").alias("least"),
+                         F.floor(size / spread + 1e-9).cast("int").alias("most"))
+    words = F.split(F.btrim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
+    # The row number also keeps Spark from splitting the text anew for every word, as it would to filter early.
+    texts = documents.select("doc_id", words.alias("words")).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"),
+        F.when(F.size("words") > 1, _hits("words", {pair for _, pairs in notices for pair in pairs})).alias("all_hits"))
+    met = (texts.where(F.size("all_hits") > 0).crossJoin(F.broadcast(known)).where(F.size("all_hits") >= F.col("least"))
+           .withColumn("hits", F.filter("all_hits", lambda hit: F.array_contains("notice", hit["pair"])))
+           .where(F.size("hits") >= F.col("least")).select("doc_id", "row", "license_id", _runs(threshold).alias("runs")))
+    return (met.groupBy("doc_id", "row", "license_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+            .select("doc_id", "license_id", F.array_max(F.col("runs")["dice"]).alias("dice"),
+                    _separate(F.col("runs")).alias("n_passages"))
+            .groupBy("doc_id", "license_id").agg(F.max("dice").alias("dice"), F.sum("n_passages").alias("n_passages"))
+            .where("dice is not null"))

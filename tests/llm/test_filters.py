@@ -107,3 +107,12 @@ def test_licences(spark):
     found = {(row.doc_id, row.license_id) for row in find_licenses(texts(spark, ODD_TEXTS + rows)).collect()}
     assert found == {(30, "Apache-2.0"), (31, "MIT"), (33, "MIT")}
     assert find_licenses(texts(spark, [])).count() == 0
+
+
+def test_licence_notices_inside_longer_lines(spark):
+    apache, short = TEMPLATES[0][1], TEMPLATES[10][1]
+    filler = "nothing but ordinary words here "
+    rows = [(1, f"{filler}{apache} {filler}"), (2, f"{filler * 30}{short} {filler}{short}"),
+            (3, f"{filler}Licensed under the\nApache License, Version 2.0. {filler}"), (4, filler * 30)]
+    found = {(row.doc_id, row.license_id, row.dice, row.n_passages) for row in find_licenses(texts(spark, rows)).collect()}
+    assert found == {(1, "Apache-2.0", 1, 1), (2, "CC-BY-4.0", 1, 2), (3, "Apache-2.0", 1, 1)}
