@@ -2,14 +2,14 @@
 
 Commands are buffered in the session's state and applied in (ts, cmd_id)
 order once the event-time watermark has passed them, with the same step
-function as the batch replay (``operators.queue_machine``).  Commands older
-than the watermark when they arrive are dropped by the stream; a batch
-replay of that day picks them up.  State is kept until the watermark passes
+function as the batch replay (``operators.queue_machine``).  Commands that
+arrive after later ones were applied are set aside as events of kind 'late';
+``rebuild_late_sessions`` replays the sessions they touch and appends the
+right boards and the missing notices to a table beside the sink.  State is kept until the watermark passes
 the end of the day after the session's date (not on close: adds and calls
 after a close are still accepted).
 
-The outbox stream is a second query over this one's sink, because Spark does
-not allow a deduplication after this stateful operator in the same query.
+The outbox stream is a second query over this one's sink.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from frontdesk.operators.queue_machine import OUTPUT_NAMES, SessionQueue
+from frontdesk.operators.commands import dedupe_commands
+from frontdesk.operators.replay import notices_view, replay, tokens_view, with_session_key
 from frontdesk.functions.columns import local_date
 from frontdesk.schema import ACTIONS, DEFAULT_AVG_CONSULT_SECS
-from frontdesk.streaming.common import command_stream
+from frontdesk.spark import ensure_checkpoint_dir
+from frontdesk.streaming.common import command_stream, table_exists
 
 BOARD_DDL = (
     "kind string, clinic_id bigint, session_date date, version bigint, token_id bigint, token_number int, "
@@ -44,7 +47,8 @@ def _board_rows(key, queue: SessionQueue, version: int):
         serving = queue.status[i] == "serving"
         out.append(("board", key[0], key[1], version, queue.ids[i], i + 1, queue.status[i],
                     None if serving else k, None if serving else k * queue.avg, None, None, queue.patient_cmd(i)))
-    return out
+    # A row without a token clears the board of an emptied queue.
+    return out or [("board", key[0], key[1], version, *[None] * 8)]
 
 
 def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -62,14 +66,22 @@ def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     if queue is None:
         queue = SessionQueue(DEFAULT_AVG_CONSULT_SECS)
     watermark_us = state.getCurrentWatermarkMs() * 1000
+    day_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000) + 2 * DAY_MS
+    # Without state after the day's end, what came before is no longer known.
+    forgotten = not state.exists and watermark_us >= day_end_ms * 1000
     buffer.sort(key=lambda r: (r[0], r[1]))
     ready = [r for r in buffer if r[0] <= watermark_us]
     buffer = [r for r in buffer if r[0] > watermark_us]
     out = []
     changed = False
     for ts, cmd, action, tok, secs, has_name in ready:
-        if queue.last_key is not None and (ts, cmd) <= tuple(queue.last_key):
-            continue  # already applied, or older than what was applied
+        last = None if queue.last_key is None else tuple(queue.last_key)
+        if forgotten or last is not None and (ts, cmd) < last:
+            out.append(("late", key[0], key[1], ts, None, None, None, None, None, action,
+                        pd.Timestamp(ts, unit="us", tz="UTC"), cmd))
+            continue
+        if (ts, cmd) == last:
+            continue  # a second copy
         tok = None if tok is None or tok != tok else int(tok)
         secs = None if secs is None or secs != secs else int(secs)
         for r in queue.apply(cmd, ts, action, tok, secs, bool(has_name)):
@@ -80,8 +92,9 @@ def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
                 changed = True
     if changed:
         out.extend(_board_rows(key, queue, queue.last_key[0]))
-    day_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000) + 2 * DAY_MS
-    if state.hasTimedOut and not buffer and state.getCurrentWatermarkMs() >= day_end_ms:
+    if forgotten and not buffer:
+        pass
+    elif state.hasTimedOut and not buffer and state.getCurrentWatermarkMs() >= day_end_ms:
         state.remove()
     else:
         state.update((queue.to_json(), json.dumps(buffer)))
@@ -92,12 +105,14 @@ def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
 
 
 def queue_events(commands: DataFrame, clinics: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Board snapshots (kind 'board') and notices (kind 'notice') from a command stream."""
+    """Board snapshots (kind 'board'), notices (kind 'notice') and late commands (kind 'late') from a command stream."""
     c = clinics.select(F.col("id").alias("clinic_id"), "timezone", F.col("default_avg_consult_secs").alias("seed"))
     src = (commands.withWatermark("ts", lateness).join(c, "clinic_id")
            .withColumn("session_date", F.coalesce("session_date", local_date("ts", "timezone")))
            .filter(F.col("action").isin(*ACTIONS))
-           .select("clinic_id", "session_date", "ts", "cmd_id", F.unix_micros("ts").alias("ts_us"), "action",
+           # Spark drops rows whose event time is behind the watermark; without one they reach the session.
+           .select("clinic_id", "session_date",
+                   F.lit(None).cast("timestamp").alias("ts", metadata={"spark.watermarkDelayMs": 0}), "cmd_id", F.unix_micros("ts").alias("ts_us"), "action",
                    "token_number", "seconds", F.col("name").isNotNull().alias("has_name"), "seed"))
     return src.groupBy("clinic_id", "session_date").applyInPandasWithState(
         _advance, BOARD_DDL, STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
@@ -120,10 +135,45 @@ def current_board(events: DataFrame) -> DataFrame:
     """The latest board per session from the sink of the queue stream."""
     b = events.filter(F.col("kind") == "board")
     last = b.groupBy("clinic_id", "session_date").agg(F.max("version").alias("version"))
-    return b.join(last, ["clinic_id", "session_date", "version"]).select(
+    return b.join(last, ["clinic_id", "session_date", "version"]).filter(F.col("token_id").isNotNull()).select(
         "clinic_id", "session_date", "token_id", "token_number", "status", "tokens_ahead", "est_wait_seconds")
 
 
+def read_events(spark: SparkSession, sink: str, rebuilt: str) -> DataFrame:
+    """The events of the queue stream, and those of rebuilt sessions if there are any."""
+    events = spark.read.schema(BOARD_DDL).parquet(sink)
+    return events.unionByName(spark.read.schema(BOARD_DDL).parquet(rebuilt)) if table_exists(spark, rebuilt) else events
+
+
+def rebuild_late_sessions(spark: SparkSession, commands: DataFrame, clinics: DataFrame, sink: str, rebuilt: str) -> None:
+    """Replay the sessions that late commands touch, and append their boards and missing notices to ``rebuilt``.
+
+    ``commands`` is everything that has landed.  Run it after the stream, or from time to time beside it: the stream
+    itself goes on without the late commands.  ``run_outbox_stream`` takes ``rebuilt`` like a sink.
+    """
+    events = read_events(spark, sink, rebuilt)
+    session = ["clinic_id", "session_date"]
+    late = events.filter(F.col("kind") == "late").select(*session).distinct()
+    # One above the newest board, so that the rebuilt one is current until the next change.
+    versions = events.join(late, session, "left_semi").groupBy(*session).agg((F.max("version") + 1).alias("version"))
+    keyed = with_session_key(dedupe_commands(commands), clinics).filter("clinic_known").join(late, session, "left_semi")
+    ensure_checkpoint_dir(spark)
+    effects = replay(keyed).checkpoint()
+    waiting = F.col("status") == "waiting"
+    live = tokens_view(effects).filter(F.col("status").isin("waiting", "serving")).select(
+        *session, F.col("id").alias("token_id"), "token_number", "status",
+        F.when(waiting, F.col("tokens_ahead")).cast("int").alias("tokens_ahead"),
+        F.when(waiting, F.col("tokens_ahead") * F.col("session_avg")).cast("int").alias("est_wait_seconds"))
+    # A session without live tokens keeps one row without a token, which clears its board.
+    boards = versions.join(live, session, "left").withColumn("kind", F.lit("board"))
+    sent = events.filter(F.col("kind") == "notice").select("token_id", "trigger_event")
+    notices = notices_view(effects).join(sent, ["token_id", "trigger_event"], "left_anti").select(
+        F.lit("notice").alias("kind"), *session, F.unix_micros("at").alias("version"), "token_id", "token_number",
+        "trigger_event", "at", "patient_cmd")
+    found = boards.unionByName(notices, allowMissingColumns=True).select(*events.columns)
+    found.write.mode("append").parquet(rebuilt)
+
+
 def run_outbox_stream(spark: SparkSession, queue_sink: str, outbox: str, checkpoint: str,
                       patients: DataFrame, available_now: bool = True):
     """Second query: read the notices of the queue sink and append each (token, trigger) once to the outbox.
@@ -131,14 +181,12 @@ def run_outbox_stream(spark: SparkSession, queue_sink: str, outbox: str, checkpo
     ``patients`` maps an add command (``patient_cmd``) to ``patient_id`` and ``phone``; notices of
     patients without a phone are not sent.
     """
-    from frontdesk.streaming.common import table_exists
-
     schema = spark.read.parquet(queue_sink).schema
-    notices = (spark.readStream.schema(schema).parquet(queue_sink).filter(F.col("kind") == "notice")
-               .withWatermark("at", "1 day").dropDuplicatesWithinWatermark(["token_id", "trigger_event"]))
+    notices = (spark.readStream.schema(schema).parquet(queue_sink).filter(F.col("kind") == "notice"))
 
     def write(batch: DataFrame, _bid: int) -> None:
-        rows = batch.join(patients, "patient_cmd").filter(F.col("phone").isNotNull()).select(
+        # The outbox itself tells what was written before, so notices of any age are taken.
+        rows = batch.dropDuplicates(["token_id", "trigger_event"]).join(patients, "patient_cmd").filter(F.col("phone").isNotNull()).select(
             "token_id", "clinic_id", "session_date", "patient_id", "phone", "trigger_event",
             F.col("at").alias("scheduled_at"), F.lit("pending").alias("status"))
         if table_exists(spark, outbox):
