@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from frontdesk.llm.sentencepiece_bpe import encode_and_decode
 from frontdesk.llm.substring_dedup import remove_repeated_passages
 from frontdesk.llm.tables import read_table
 from frontdesk.llm.url_filter import judge_pages
+from frontdesk.llm.vector_codes import compress_vectors
 from frontdesk.llm.warc import read_archives, write_archives
 from frontdesk.spark import scratch_dir
 
@@ -90,3 +92,12 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in documents."""
     return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of embeddings, with their errors, also summed per label, and a digest of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
