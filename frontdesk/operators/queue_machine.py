@@ -71,6 +71,7 @@ OUTPUT_FIELDS = (
     ("close_us", "bigint"),
     ("active", "boolean"),
     ("patient_cmd", "bigint"),   # the add command that brought the token's patient
+    ("estimate", "bigint"),      # token: seconds it was expected to wait when it was issued
 )
 OUTPUT_NAMES = tuple(n for n, _ in OUTPUT_FIELDS)
 OUTPUT_DDL = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
@@ -102,7 +103,7 @@ class SessionQueue:
     __slots__ = (
         "seed", "opened", "session_id", "opened_us", "closes", "first_close_us", "close_us",
         "avg", "mode", "issued", "done_count", "recent", "recent_sum",
-        "ids", "status", "qorder", "created", "called", "origin", "by_number", "by_id",
+        "ids", "status", "qorder", "created", "called", "origin", "estimate", "by_number", "by_id",
         "live", "base", "serving", "last_key", "notified",
     )
 
@@ -127,6 +128,7 @@ class SessionQueue:
         self.created = []
         self.called = []
         self.origin = []
+        self.estimate = []
         self.by_number = {}
         self.by_id = {}
         # Live tokens by number; the serving token, when there is one, is first.
@@ -146,7 +148,8 @@ class SessionQueue:
     def _token_row(self, i: int, done_us):
         return _row(kind="token", token_id=self.ids[i], token_number=i + 1, status=self.status[i],
                     queue_order=self.qorder[i], ts_us=self.created[i], called_us=self.called[i],
-                    done_us=done_us, ref_id=self.origin[i], patient_cmd=self.patient_cmd(i))
+                    done_us=done_us, ref_id=self.origin[i], patient_cmd=self.patient_cmd(i),
+                    estimate=self.estimate[i])
 
     def patient_cmd(self, i: int) -> int:
         """The add command that brought token i's patient (followed back through requeues)."""
@@ -177,6 +180,7 @@ class SessionQueue:
         self.created.append(ts)
         self.called.append(None)
         self.origin.append(origin)
+        self.estimate.append(len(self.live) * self.avg)
         self.by_number[i + 1] = i
         self.by_id[token_id] = i
         self.notified.append(False)

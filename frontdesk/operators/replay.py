@@ -161,6 +161,7 @@ def tokens_view(effects: DataFrame) -> DataFrame:
         "status", "queue_order", _ts("called_us").alias("called_at"), _ts("done_us").alias("done_at"),
         F.col("ref_id").alias("requeued_from"), _ts("ts_us").alias("created_at"),
         F.col("ahead").alias("tokens_ahead"), F.col("avg").alias("session_avg"), "patient_cmd",
+        F.col("estimate").alias("estimated_wait_secs"),
     )
 
 

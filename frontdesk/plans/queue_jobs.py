@@ -57,7 +57,8 @@ def patient_of_add(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("name").alias("patient_name"), "phone")
 
 
-def _history_tokens(effects: DataFrame, patients: DataFrame) -> DataFrame:
+def history_tokens(effects: DataFrame, patients: DataFrame) -> DataFrame:
+    """Replayed tokens in the shape of the stored ones."""
     t = rp.tokens_view(effects)
     return t.join(patients.select("patient_cmd", "patient_id"), "patient_cmd", "left").select(
         "id", "session_id", "clinic_id", "patient_id", "token_number", "status", "queue_order", "called_at",
@@ -70,7 +71,7 @@ def replay_queue_history(spark: SparkSession, data_dir: str, as_of=None) -> Data
     Returns the tokens table (the main derived fact); ``write_queue_history``
     also writes sessions, the consultation log and rejects from one replay.
     """
-    return _history_tokens(replay_effects(spark, data_dir, as_of), patient_of_add(spark, data_dir))
+    return history_tokens(replay_effects(spark, data_dir, as_of), patient_of_add(spark, data_dir))
 
 
 def replayed_sessions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -87,7 +88,7 @@ def write_queue_history(spark: SparkSession, data_dir: str, out_dir: str, as_of=
 
     effects = rp.materialize(replay_effects(spark, data_dir, as_of), spark, scratch_dir(spark, "replay"))
     outputs = {
-        "tokens": _history_tokens(effects, patient_of_add(spark, data_dir)),
+        "tokens": history_tokens(effects, patient_of_add(spark, data_dir)),
         "queue_sessions": rp.sessions_view(effects),
         "consult_time_log": rp.consult_log_view(effects),
         "rejects": rp.rejects_view(effects),

@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -52,6 +53,34 @@ def write_snapshot(df: DataFrame, out_dir: str, name: str) -> str:
     return path
 
 
+def publish_version(tables: dict[str, DataFrame], out_dir: str) -> str:
+    """Write several tables as one version, and return its folder.
+
+    The version is listed in ``<out_dir>/versions`` once all its tables are complete, and readers find it there (see
+    ``latest_version``), so nobody reads a half-written one.  Tables are named as in a data folder, and jobs can read it.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    number = _last_version(spark, out_dir)[0] + 1
+    folder = f"{out_dir.rstrip('/')}/version={number}-{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    listed = spark.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(folder).alias("folder"))
+    listed.coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/versions")
+    return folder
+
+
+def _last_version(spark: SparkSession, out_dir: str) -> tuple[int, str | None]:
+    listed = f"{out_dir.rstrip('/')}/versions"
+    if not _exists(spark, listed):
+        return 0, None
+    return tuple(spark.read.parquet(listed).agg(F.max(F.struct("number", "folder")).alias("last")).select("last.*").first())
+
+
+def latest_version(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the latest complete version under ``out_dir``, or None."""
+    return _last_version(spark, out_dir)[1]
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines, keeping null fields as JSON null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
