@@ -1,13 +1,12 @@
-"""The live queue as a stream: each session's queue kept in state, the board emitted after every change.
+"""The live queue as a stream: each session's commands kept in state, the board emitted after every change.
 
-Commands are buffered in the session's state and applied in (ts, cmd_id)
-order once the event-time watermark has passed them, with the same step
-function as the batch replay (``operators.queue_machine``).  Commands that
-arrive after later ones were applied are set aside as events of kind 'late';
-``rebuild_late_sessions`` replays the sessions they touch and appends the
-right boards and the missing notices to a table beside the sink.  State is kept until the watermark passes
-the end of the day after the session's date (not on close: adds and calls
-after a close are still accepted).
+Commands take effect as soon as they arrive.  A session's state holds its commands, and each micro-batch that brings new
+ones replays them all in (ts, cmd_id) order with the same step function as the batch replay
+(``operators.queue_machine``).  So a command that arrives late, be it by minutes or days, is part of every later board.
+A notice is emitted once, when it is first due; a message that was sent can't be taken back.
+
+A session for which nothing arrived in ``KEEP`` is closed: its commands leave the state, and what still arrives for it is
+emitted as events of kind 'late'.  ``rebuild_closed_sessions`` replays such sessions from the stored log.
 
 The outbox stream is a second query over this one's sink.
 """
@@ -22,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from frontdesk.operators.queue_machine import OUTPUT_NAMES, SessionQueue
+from frontdesk.functions.columns import local_date
 from frontdesk.operators.commands import dedupe_commands
+from frontdesk.operators.queue_machine import OUTPUT_NAMES, SessionQueue
 from frontdesk.operators.replay import notices_view, replay, tokens_view, with_session_key
-from frontdesk.functions.columns import local_date
-from frontdesk.schema import ACTIONS, DEFAULT_AVG_CONSULT_SECS
+from frontdesk.schema import ACTIONS
 from frontdesk.spark import ensure_checkpoint_dir
 from frontdesk.streaming.common import command_stream, table_exists
 
@@ -35,9 +34,11 @@ BOARD_DDL = (
     "status string, tokens_ahead int, est_wait_seconds int, trigger_event string, at timestamp, "
     "patient_cmd bigint"
 )
-STATE_DDL = "queue string, buffer string"
+STATE_DDL = "commands string, sent string, version bigint"
+#: How long a session is kept after its last command arrived.  A file must not land later than this after newer ones.
+KEEP = "3 days"
 _AT = {n: i for i, n in enumerate(OUTPUT_NAMES)}
-DAY_MS = 86_400_000
+_COPY = ["cmd_id", "received_us", "ts_us", "action", "token_number", "seconds", "has_name", "seed"]
 
 
 def _board_rows(key, queue: SessionQueue, version: int):
@@ -51,78 +52,76 @@ def _board_rows(key, queue: SessionQueue, version: int):
     return out or [("board", key[0], key[1], version, *[None] * 8)]
 
 
+def _whole(value) -> int | None:
+    return None if value is None or value != value else int(value)
+
+
 def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        queue_json, buffer_json = state.get
-        queue = SessionQueue.from_json(queue_json)
-        buffer = json.loads(buffer_json)
-    else:
-        queue, buffer = None, []
-    for pdf in rows:
-        if queue is None and not pdf.empty:
-            queue = SessionQueue(int(pdf["seed"].iloc[0]))
-        buffer.extend(zip(pdf["ts_us"].tolist(), pdf["cmd_id"].tolist(), pdf["action"].tolist(),
-                          pdf["token_number"].tolist(), pdf["seconds"].tolist(), pdf["has_name"].tolist()))
-    if queue is None:
-        queue = SessionQueue(DEFAULT_AVG_CONSULT_SECS)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    day_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000) + 2 * DAY_MS
-    # Without state after the day's end, what came before is no longer known.
-    forgotten = not state.exists and watermark_us >= day_end_ms * 1000
-    buffer.sort(key=lambda r: (r[0], r[1]))
-    ready = [r for r in buffer if r[0] <= watermark_us]
-    buffer = [r for r in buffer if r[0] > watermark_us]
+    commands, sent, version = state.get if state.exists else ("{}", "[]", 0)
+    if state.hasTimedOut:
+        state.update((None, None, version))
+        return
+    arrived = [copy for frame in rows for copy in frame[_COPY].itertuples(index=False, name=None)]
+    if commands is None:
+        late = [("late", key[0], key[1], version, *[None] * 5, copy[3], pd.Timestamp(copy[2], unit="us", tz="UTC"), copy[0])
+                for copy in arrived]
+        yield _events(late)
+        return
+    # Per command, the copy that was received first, whatever the order of files.
+    known = json.loads(commands)
+    new = set()
+    for cmd_id, *copy in arrived:
+        copy = [*copy[:3], _whole(copy[3]), _whole(copy[4]), bool(copy[5]), int(copy[6])]
+        if str(cmd_id) not in known or copy[:2] < known[str(cmd_id)][:2]:
+            known[str(cmd_id)] = copy
+            new.add(cmd_id)
     out = []
-    changed = False
-    for ts, cmd, action, tok, secs, has_name in ready:
-        last = None if queue.last_key is None else tuple(queue.last_key)
-        if forgotten or last is not None and (ts, cmd) < last:
-            out.append(("late", key[0], key[1], ts, None, None, None, None, None, action,
-                        pd.Timestamp(ts, unit="us", tz="UTC"), cmd))
-            continue
-        if (ts, cmd) == last:
-            continue  # a second copy
-        tok = None if tok is None or tok != tok else int(tok)
-        secs = None if secs is None or secs != secs else int(secs)
-        for r in queue.apply(cmd, ts, action, tok, secs, bool(has_name)):
-            if r[0] == "notify":
-                out.append(("notice", key[0], key[1], ts, r[_AT["token_id"]], r[_AT["token_number"]], None, None,
-                            None, r[_AT["reason"]], pd.Timestamp(ts, unit="us", tz="UTC"), r[_AT["patient_cmd"]]))
-            elif r[0] in ("applied", "token"):
-                changed = True
-    if changed:
-        out.extend(_board_rows(key, queue, queue.last_key[0]))
-    if forgotten and not buffer:
-        pass
-    elif state.hasTimedOut and not buffer and state.getCurrentWatermarkMs() >= day_end_ms:
-        state.remove()
-    else:
-        state.update((queue.to_json(), json.dumps(buffer)))
-        next_ms = (min(r[0] for r in buffer) // 1000 + 1) if buffer else day_end_ms
-        state.setTimeoutTimestamp(max(next_ms, state.getCurrentWatermarkMs() + 1))
+    if new:
+        sent = {tuple(notice) for notice in json.loads(sent)}
+        queue, changed = SessionQueue(next(iter(known.values()))[6]), False
+        for ts, cmd_id, copy in sorted((copy[1], int(cmd_id), copy) for cmd_id, copy in known.items()):
+            for row in queue.apply(cmd_id, ts, *copy[2:6]):
+                notice = row[_AT["token_id"]], row[_AT["reason"]]
+                if row[0] == "notify" and notice not in sent:
+                    sent.add(notice)
+                    out.append(("notice", key[0], key[1], version, notice[0], row[_AT["token_number"]], None, None, None,
+                                notice[1], pd.Timestamp(ts, unit="us", tz="UTC"), row[_AT["patient_cmd"]]))
+                changed |= row[0] == "applied" and cmd_id in new
+        if changed:
+            version += 1
+            out += _board_rows(key, queue, version)
+        state.update((json.dumps(known), json.dumps(sorted(sent)), version))
+    latest = max(copy[0] for copy in known.values()) // 1000
+    state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + 1)
     if out:
-        yield pd.DataFrame.from_records(out, columns=[c.split()[0] for c in BOARD_DDL.split(", ")])
+        yield _events(out)
+
+
+def _events(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame.from_records(rows, columns=[column.split()[0] for column in BOARD_DDL.split(", ")])
 
 
-def queue_events(commands: DataFrame, clinics: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Board snapshots (kind 'board'), notices (kind 'notice') and late commands (kind 'late') from a command stream."""
+def queue_events(commands: DataFrame, clinics: DataFrame, keep: str = KEEP) -> DataFrame:
+    """Boards (kind 'board'), notices (kind 'notice') and commands for closed sessions (kind 'late') from a command stream.
+
+    Copies of a command that name different days reach both sessions, as neither knows of the other.
+    """
     c = clinics.select(F.col("id").alias("clinic_id"), "timezone", F.col("default_avg_consult_secs").alias("seed"))
-    src = (commands.withWatermark("ts", lateness).join(c, "clinic_id")
-           .withColumn("session_date", F.coalesce("session_date", local_date("ts", "timezone")))
-           .filter(F.col("action").isin(*ACTIONS))
-           # Spark drops rows whose event time is behind the watermark; without one they reach the session.
-           .select("clinic_id", "session_date",
-                   F.lit(None).cast("timestamp").alias("ts", metadata={"spark.watermarkDelayMs": 0}), "cmd_id", F.unix_micros("ts").alias("ts_us"), "action",
-                   "token_number", "seconds", F.col("name").isNotNull().alias("has_name"), "seed"))
-    return src.groupBy("clinic_id", "session_date").applyInPandasWithState(
+    # Time is that of arrival, so a command is never too old because it was issued long ago.
+    source = (commands.withWatermark("received_at", keep).join(c, "clinic_id")
+              .withColumn("session_date", F.coalesce("session_date", local_date("ts", "timezone")))
+              .filter(F.col("action").isin(*ACTIONS))
+              .select("clinic_id", "session_date", "received_at", "cmd_id", F.unix_micros("received_at").alias("received_us"),
+                      F.unix_micros("ts").alias("ts_us"), "action", "token_number", "seconds",
+                      F.col("name").isNotNull().alias("has_name"), "seed"))
+    return source.groupBy("clinic_id", "session_date").applyInPandasWithState(
         _advance, BOARD_DDL, STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_queue_stream(spark: SparkSession, source: str, clinics: DataFrame, sink: str, checkpoint: str,
-                     lateness: str = "10 minutes", max_files_per_trigger: int | None = None,
-                     available_now: bool = True):
-    """Start (or resume) the live queue stream, appending board snapshots and notices to ``sink``."""
-    events = queue_events(command_stream(spark, source, max_files_per_trigger), clinics, lateness)
+                     max_files_per_trigger: int | None = None, available_now: bool = True, keep: str = KEEP):
+    """Start (or resume) the live queue stream, appending boards and notices to ``sink``."""
+    events = queue_events(command_stream(spark, source, max_files_per_trigger), clinics, keep)
     w = (events.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
          .outputMode("append"))
     q = w.trigger(availableNow=True).start() if available_now else w.trigger(processingTime="10 seconds").start()
@@ -145,19 +144,22 @@ def read_events(spark: SparkSession, sink: str, rebuilt: str) -> DataFrame:
     return events.unionByName(spark.read.schema(BOARD_DDL).parquet(rebuilt)) if table_exists(spark, rebuilt) else events
 
 
-def rebuild_late_sessions(spark: SparkSession, commands: DataFrame, clinics: DataFrame, sink: str, rebuilt: str) -> None:
-    """Replay the sessions that late commands touch, and append their boards and missing notices to ``rebuilt``.
+def rebuild_closed_sessions(spark: SparkSession, commands: DataFrame, clinics: DataFrame, sink: str, rebuilt: str) -> None:
+    """Replay closed sessions for which commands still arrived, and append their boards and missing notices to ``rebuilt``.
 
-    ``commands`` is everything that has landed.  Run it after the stream, or from time to time beside it: the stream
-    itself goes on without the late commands.  ``run_outbox_stream`` takes ``rebuilt`` like a sink.
+    ``commands`` is everything that has landed.  Run it from time to time beside the stream; late commands that an earlier
+    run took into account are not replayed again.  ``run_outbox_stream`` takes ``rebuilt`` like a sink.
     """
     events = read_events(spark, sink, rebuilt)
     session = ["clinic_id", "session_date"]
-    late = events.filter(F.col("kind") == "late").select(*session).distinct()
-    # One above the newest board, so that the rebuilt one is current until the next change.
-    versions = events.join(late, session, "left_semi").groupBy(*session).agg((F.max("version") + 1).alias("version"))
-    keyed = with_session_key(dedupe_commands(commands), clinics).filter("clinic_known").join(late, session, "left_semi")
     ensure_checkpoint_dir(spark)
+    seen = events.filter("kind = 'seen'").select(F.col("patient_cmd"))
+    late = events.filter("kind = 'late'").join(seen, "patient_cmd", "left_anti").select(*session, "patient_cmd").distinct().checkpoint()
+    if late.isEmpty():
+        return
+    touched = late.select(*session).distinct()
+    versions = events.join(touched, session, "left_semi").groupBy(*session).agg((F.max("version") + 1).alias("version"))
+    keyed = with_session_key(dedupe_commands(commands), clinics).filter("clinic_known").join(touched, session, "left_semi")
     effects = replay(keyed).checkpoint()
     waiting = F.col("status") == "waiting"
     live = tokens_view(effects).filter(F.col("status").isin("waiting", "serving")).select(
@@ -166,11 +168,12 @@ def rebuild_late_sessions(spark: SparkSession, commands: DataFrame, clinics: Dat
         F.when(waiting, F.col("tokens_ahead") * F.col("session_avg")).cast("int").alias("est_wait_seconds"))
     # A session without live tokens keeps one row without a token, which clears its board.
     boards = versions.join(live, session, "left").withColumn("kind", F.lit("board"))
-    sent = events.filter(F.col("kind") == "notice").select("token_id", "trigger_event")
+    sent = events.filter("kind = 'notice'").select("token_id", "trigger_event")
     notices = notices_view(effects).join(sent, ["token_id", "trigger_event"], "left_anti").select(
-        F.lit("notice").alias("kind"), *session, F.unix_micros("at").alias("version"), "token_id", "token_number",
+        F.lit("notice").alias("kind"), *session, F.lit(0).cast("bigint").alias("version"), "token_id", "token_number",
         "trigger_event", "at", "patient_cmd")
-    found = boards.unionByName(notices, allowMissingColumns=True).select(*events.columns)
+    found = boards.unionByName(notices, allowMissingColumns=True).unionByName(
+        late.withColumn("kind", F.lit("seen")), allowMissingColumns=True).select(*events.columns)
     found.write.mode("append").parquet(rebuilt)
 
 

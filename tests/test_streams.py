@@ -10,9 +10,10 @@ import pytest
 
 from frontdesk.plans import command_jobs
 from frontdesk.sources.tables import read_table
-from frontdesk.streaming import counters, ingest
+from frontdesk.streaming import counters, ingest, queue
 from frontdesk.streaming.sql import STREAM_LATE_COMMANDS_SQL, STREAM_SESSION_COUNTERS_SQL
 from tests.compare import assert_same, duckdb_frame
+from tests.tables import at, clinic, command, write_tables
 
 
 def split_commands(src_dir: str, dest: str, parts: int, seed: int) -> list[str]:
@@ -78,3 +79,43 @@ def test_counters_survive_a_stop_between_their_two_writes(spark, sf0001, tmp_pat
     counters.counters_batch(spark, batch, 0, clinics, work)
     got = counters.current_counters(spark, work).select("clinic_id", "session_date", "issued", "commands_seen")
     assert_same(got, duckdb_frame(sf0001, STREAM_SESSION_COUNTERS_SQL), ["clinic_id", "session_date"])
+
+
+def test_live_queue_keeps_late_commands_on_every_later_board(spark, tmp_path):
+    """A patient added late is on the board that follows and on the one after the next change; copies may disagree."""
+    clinics = [clinic(1, seed=300)]
+    landed = [
+        [command(1, at(9), "open_session"), command(2, at(9, 1), "add_patient"), command(4, at(9, 30), "call_next")],
+        [command(3, at(9, 2), "add_patient") | {"received_at": at(12)}],                      # late
+        [command(5, at(13), "add_patient"), command(3, at(9, 40), "add_patient") | {"received_at": at(13)}],  # a later copy
+        [command(6, at(13, 30), "call_next")]]
+    boards = []
+    folder, sink = str(tmp_path), str(tmp_path / "events")
+    for number, rows in enumerate(landed):
+        source = write_tables(spark, tmp_path / f"in{number}", commands=rows, clinics=clinics)
+        read_table(spark, source, "commands").write.mode("append").parquet(f"{folder}/landing")
+        queue.run_queue_stream(spark, f"{folder}/landing", read_table(spark, source, "clinics"), sink, f"{folder}/checkpoint")
+        board = queue.current_board(spark.read.parquet(sink)).orderBy("token_number").collect()
+        boards.append([(row.token_id, row.token_number, row.status, row.est_wait_seconds) for row in board])
+    assert boards == [[(2, 1, "serving", None)], [(2, 1, "serving", None), (3, 2, "waiting", 300)],
+                      [(2, 1, "serving", None), (3, 2, "waiting", 300), (5, 3, "waiting", 600)],
+                      [(3, 2, "serving", None), (5, 3, "waiting", 14400)]]
+    notices = spark.read.parquet(sink).filter("kind = 'notice'").select("token_id", "trigger_event").collect()
+    assert len(notices) == len(set(notices)) == 5
+
+
+def test_closed_sessions_are_rebuilt_when_commands_still_arrive(spark, tmp_path):
+    folder, sink, rebuilt = str(tmp_path), str(tmp_path / "events"), str(tmp_path / "rebuilt")
+    rows = [command(1, at(9), "open_session"), command(2, at(9, 1), "add_patient")]
+    # The second batch arrives an hour later, which closes the first session.
+    late = command(3, at(9, 2), "add_patient") | {"received_at": at(12)}
+    for number, new in enumerate([rows, [command(7, at(10), "open_session", clinic_id=2)], [late]]):
+        source = write_tables(spark, tmp_path / f"in{number}", commands=new, clinics=[clinic(1), clinic(2)])
+        read_table(spark, source, "commands").write.mode("append").parquet(f"{folder}/landing")
+        clinics = read_table(spark, source, "clinics")
+        queue.run_queue_stream(spark, f"{folder}/landing", clinics, sink, f"{folder}/checkpoint", keep="1 minute")
+    for _ in range(2):
+        queue.rebuild_closed_sessions(spark, spark.read.parquet(f"{folder}/landing"), clinics, sink, rebuilt)
+    events = queue.read_events(spark, sink, rebuilt)
+    assert {row.token_id for row in queue.current_board(events).collect()} == {2, 3}
+    assert events.filter("kind = 'seen'").count() == 1
