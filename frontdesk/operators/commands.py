@@ -55,16 +55,20 @@ def invalid_reason(action="action", name="name", token_number="token_number", se
     )
 
 
+def judged_commands(commands: DataFrame, clinics: DataFrame) -> DataFrame:
+    """One row per cmd_id with its clinic, the filled session date, and the ``reason`` why it is unusable, if it is."""
+    return with_clinic(dedupe_commands(commands), clinics).withColumn("reason", invalid_reason())
+
+
 def clean_commands(commands: DataFrame, clinics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw log into (clean, quarantine).
 
     clean: one row per valid cmd_id with the typed columns of the clean log.
     quarantine: one row per invalid cmd_id with its reason and raw fields.
     """
-    keyed = with_clinic(dedupe_commands(commands), clinics).withColumn("reason", invalid_reason())
-    clean = keyed.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    quarantine = keyed.filter(F.col("reason").isNotNull()).select(
-        "cmd_id", "reason", "received_at", "ts", "clinic_id", "session_date", "action")
+    judged = judged_commands(commands, clinics)
+    clean = judged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    quarantine = judged.filter(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "received_at", "reason")
     return clean, quarantine
 
 

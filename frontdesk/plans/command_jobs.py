@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from frontdesk.functions.columns import local_date, local_hour
 from frontdesk.operators.commands import (
+    CLEAN_COLUMNS,
     clean_commands,
     dedupe_commands,
     first_open_window,
+    invalid_reason,
+    judged_commands,
     with_clinic,
 )
-from frontdesk.schema import ACTIONS, DEFAULT_AVG_CONSULT_SECS
+from frontdesk.schema import ACTIONS, DEFAULT_AVG_CONSULT_SECS, schema_of
 from frontdesk.sources.requests import parse_requests
 from frontdesk.sources.tables import read_table
 
@@ -78,6 +81,60 @@ def quarantined_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         bodies.select(F.lit("api_requests"), "req_id", "received_at", F.lit("corrupt_body")))
 
 
+def unusable_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``quarantined_inputs`` with their content as it was received, as JSON or as the raw request body."""
+    _, commands = clean_commands(_commands(spark, data_dir), read_table(spark, data_dir, "clinics"))
+    raw = _commands(spark, data_dir).groupBy("cmd_id").agg(
+        F.min_by(F.to_json(F.struct(*schema_of("commands").names)), F.struct("received_at", "ts")).alias("content"))
+    bodies = parse_requests(read_table(spark, data_dir, "api_requests")).filter("corrupt").select("req_id", "received_at")
+    requests = read_table(spark, data_dir, "api_requests").select("req_id", F.col("body").alias("content"))
+    return commands.join(raw, "cmd_id").select(
+        F.lit("commands").alias("source"), F.col("cmd_id").alias("id"), "received_at", "reason", "content").union(
+        bodies.join(requests, "req_id").select(F.lit("api_requests"), "req_id", "received_at", F.lit("corrupt_body"), "content"))
+
+
+def write_unusable_inputs(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Append unusable inputs with their raw content to the table at ``path``, each once; return how many were new."""
+    from frontdesk.sources.sinks import append_new
+
+    return append_new(spark, unusable_inputs(spark, data_dir), path, keys=["source", "id"])
+
+
+MEND_COMMANDS_SQL = _KEYED + """
+, names AS (SELECT unnest(['add_patient', 'call_next', 'skip', 'set_avg_time', 'no_show', 'requeue', 'open_session',
+                           'close_session']) AS mended)
+SELECT cmd_id, ts, clinic_id, session_date, mended AS action, action AS raw_action, name, phone, token_number, seconds
+FROM k JOIN names ON replace(mended, '_', '') = regexp_replace(lower(action), '[\\s_]', '', 'g')
+WHERE action != mended AND clinic_known AND NOT (mended = 'add_patient' AND name IS NULL)
+  AND NOT (mended IN ('skip', 'no_show', 'requeue') AND token_number IS NULL)
+  AND NOT (mended = 'set_avg_time' AND seconds IS NULL)
+"""
+
+
+def mend_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commands that were set aside only because their action was mistyped, with the action that was meant.
+
+    White space, underscores and upper case are ignored and nothing else is guessed, so ``CALL NEXT`` is mended and
+    ``cal_next`` isn't.  A mended command must be usable otherwise.
+    """
+    judged = judged_commands(_commands(spark, data_dir), read_table(spark, data_dir, "clinics"))
+    typed = F.regexp_replace(F.lower("action"), r"[\s_]", "")
+    meant = F.lit(None).cast("string")
+    for action in ACTIONS:
+        meant = F.when(typed == action.replace("_", ""), action).otherwise(meant)
+    mended = judged.filter("reason = 'unknown_action'").withColumn("raw_action", F.col("action")).withColumn("action", meant)
+    return mended.filter(F.col("action").isNotNull() & invalid_reason().isNull()).select(
+        "cmd_id", "ts", "clinic_id", "session_date", "action", "raw_action", "name", "phone", "token_number", "seconds")
+
+
+def write_mended_commands(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+    """Append mended commands to the clean log that ``run_ingest`` writes; a rerun adds nothing."""
+    from frontdesk.sources.sinks import append_new
+
+    return append_new(spark, mend_commands(spark, data_dir).select(*CLEAN_COLUMNS), f"{out_dir}/commands_clean",
+                      keys=["session_date", "cmd_id"], partition_by=["session_date"])
+
+
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Write the clean log (partitioned by session_date) and the quarantine under ``out_dir``.
 
@@ -168,6 +225,21 @@ def open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         "requests")
 
 
+def opened_sessions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row per session that ``open_sessions`` creates, in the shape of the stored audit trail."""
+    created = open_sessions(spark, data_dir).filter("created")
+    payload = F.to_json(F.struct(F.date_format("session_date", "yyyy-MM-dd").alias("date")))
+    return created.select(F.col("session_id").alias("id"), "clinic_id", "session_id", F.lit(None).cast("bigint").alias("token_id"),
+                          F.lit("open_session").alias("action"), payload.alias("payload"), F.col("opened_at").alias("performed_at"))
+
+
+def write_opened_sessions_audit(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Append the audit rows of created sessions to the trail at ``path``; a rerun adds nothing."""
+    from frontdesk.sources.sinks import append_new
+
+    return append_new(spark, opened_sessions_audit(spark, data_dir), path, keys=["id"])
+
+
 HOURLY_ARRIVALS_SQL = _KEYED + """
 SELECT clinic_id, hour(ts AT TIME ZONE timezone)::INTEGER AS hour, count(*) AS arrivals,
        count(DISTINCT (ts AT TIME ZONE timezone)::DATE) AS days

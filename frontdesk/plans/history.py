@@ -175,7 +175,7 @@ def action_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     with ``rank_within``, so a busy clinic's trail is numbered by many tasks.
     """
     from frontdesk.operators.ranking import rank_within
-    from frontdesk.sources.requests import _INTEGER_TYPES, _typed
+    from frontdesk.sources.requests import INTEGER_TYPES, json_field
 
     a = read_table(spark, data_dir, "receptionist_actions")
     v = F.try_parse_json("payload")
@@ -185,13 +185,13 @@ def action_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     j = F.col("_v")
     return a.select(
         "id", "clinic_id", "session_id", "token_id", "action", "performed_at", "rank",
-        _typed(j, "patient_id", "bigint", _INTEGER_TYPES).alias("patient_id"),
-        _typed(j, "token_number", "int", _INTEGER_TYPES).alias("token_number"),
-        _typed(j, "queue_order", "int", _INTEGER_TYPES).alias("queue_order"),
-        _typed(j, "called_token_id", "bigint", _INTEGER_TYPES).alias("called_token_id"),
-        _typed(j, "previous_duration_secs", "int", _INTEGER_TYPES).alias("previous_duration_secs"),
-        _typed(j, "seconds", "int", _INTEGER_TYPES).alias("seconds"),
-        _typed(j, "mode", "string", ("STRING",)).alias("mode"))
+        json_field(j, "patient_id", "bigint", INTEGER_TYPES).alias("patient_id"),
+        json_field(j, "token_number", "int", INTEGER_TYPES).alias("token_number"),
+        json_field(j, "queue_order", "int", INTEGER_TYPES).alias("queue_order"),
+        json_field(j, "called_token_id", "bigint", INTEGER_TYPES).alias("called_token_id"),
+        json_field(j, "previous_duration_secs", "int", INTEGER_TYPES).alias("previous_duration_secs"),
+        json_field(j, "seconds", "int", INTEGER_TYPES).alias("seconds"),
+        json_field(j, "mode", "string", ("STRING",)).alias("mode"))
 
 
 APPEND_CONSULT_LOG_SQL = """

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frontdesk.functions.columns import DAY_MICROS
 from frontdesk.operators import replay as rp
 from frontdesk.operators.commands import dedupe_commands
 from frontdesk.plans.common import as_date, latest_date
@@ -16,18 +19,40 @@ def keyed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.with_session_key(dedupe_commands(read_table(spark, data_dir, "commands")), read_table(spark, data_dir, "clinics"))
 
 
+def commands_on(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """``keyed_commands`` of one day, found without a shuffle of the whole log.
+
+    Only ids with a copy on that day matter.  Ids rise with arrival, so their range lets Spark skip most of the log, and
+    what is left is deduplicated with all its copies, also those that name another day.
+    """
+    commands = read_table(spark, data_dir, "commands")
+    # Wherever the clinic is, its day lies within these hours.
+    around = F.col("ts").between(F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc) - dt.timedelta(hours=14)),
+                                 F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(hours=38)))
+    ids = commands.filter((F.col("session_date") == day) | (F.col("session_date").isNull() & around)).select("cmd_id")
+    first, last = ids.agg(F.min("cmd_id"), F.max("cmd_id")).first()
+    copies = commands.filter(F.col("cmd_id").between(first, last)).join(ids.distinct(), "cmd_id", "left_semi")
+    keyed = rp.with_session_key(dedupe_commands(copies), read_table(spark, data_dir, "clinics"))
+    return keyed.filter(F.col("session_date") == day)
+
+
+def last_day(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The last day that commands name, without those that name a day after they were received."""
+    commands = read_table(spark, data_dir, "commands").filter(
+        F.unix_date("session_date") <= F.floor(F.unix_micros("received_at") / DAY_MICROS) + 1)
+    return latest_date(commands, "session_date")
+
+
 def live_wait_board(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Who is waiting or serving at the end of ``as_of`` in every clinic, and how long each will wait.
 
     Only the day's opens, adds and calls are replayed (skips and overrides are
-    left out of this board), and every add issues a token, named or not.  ``as_of`` defaults to the last session date in
-    the log.  tokens_ahead counts live tokens with a lower number, the serving
+    left out of this board), and every add issues a token, named or not.  ``as_of`` defaults to the last day of the log.  tokens_ahead counts live tokens with a lower number, the serving
     one included; est_wait_seconds = tokens_ahead x the session's average.
     Both are null for the serving token.
     """
-    cmds = keyed_commands(spark, data_dir).filter(F.col("clinic_known"))
-    day = as_date(as_of) if as_of is not None else latest_date(cmds, "session_date")
-    day_cmds = cmds.filter(F.col("session_date") == F.lit(day))
+    day = as_date(as_of) if as_of is not None else last_day(spark, data_dir)
+    day_cmds = commands_on(spark, data_dir, day).filter("clinic_known")
     effects = rp.replay(day_cmds, actions=("open_session", "add_patient", "call_next"), require_name=False)
     live = rp.tokens_view(effects).filter(F.col("status").isin("waiting", "serving"))
     names = day_cmds.filter(F.col("action") == "add_patient").select(
@@ -159,8 +184,8 @@ def call_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _token_command(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
     rows = _per_action(spark, data_dir, action)
-    asked = read_table(spark, data_dir, "commands").filter(F.col("action") == action).select(
-        "cmd_id", F.col("token_number").alias("asked")).dropDuplicates(["cmd_id"])
+    asked = dedupe_commands(read_table(spark, data_dir, "commands")).filter(F.col("action") == action).select(
+        "cmd_id", F.col("token_number").alias("asked"))
     ok = F.col("accepted")
     return rows.join(asked, "cmd_id", "left").select(
         "cmd_id", "clinic_id", "session_date", F.when(ok, F.col("session_id")).alias("session_id"), "ts",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frontdesk.functions.columns import utc_month_start
+from frontdesk.sources.requests import INTEGER_TYPES, is_whole_json, json_field
 from frontdesk.sources.tables import read_table
 
 # Receipt statuses that count, and their precedence when two receipts share a time.
@@ -92,3 +94,54 @@ def write_sms_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
     updated = apply_receipts(read_table(spark, data_dir, "sms_notifications"), read_table(spark, data_dir, "receipts"))
     return write_snapshot(updated, out_dir, "sms_notifications")
+
+
+SMS_BILLING_SQL = """
+WITH m AS (
+  SELECT *, CASE WHEN json_valid(provider_response) AND json_type(provider_response) = 'OBJECT'
+                  AND json_type(provider_response, '$.credits') IN ('BIGINT', 'UBIGINT')
+                 THEN TRY_CAST(json_extract(provider_response, '$.credits') AS BIGINT) END AS charged
+  FROM sms_notifications WHERE provider_msg_id IS NOT NULL)
+SELECT clinic_id, provider, date_trunc('month', sent_at)::DATE AS month, count(*) AS messages,
+       coalesce(sum(charged), 0)::BIGINT AS credits,
+       coalesce(sum(charged) FILTER (WHERE status = 'failed'), 0)::BIGINT AS credits_failed,
+       count(*) FILTER (WHERE charged IS NULL) AS without_credits
+FROM m GROUP BY ALL
+"""
+
+
+def sms_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits that providers charged, per clinic, provider and UTC month of sending, to reconcile their bills.
+
+    ``without_credits`` counts the messages whose response names no whole number of credits, to be asked for.
+    """
+    handed_over = read_table(spark, data_dir, "sms_notifications").filter("provider_msg_id is not null")
+    response = F.when(is_whole_json("provider_response"), F.try_parse_json("provider_response"))
+    charged = F.when(F.schema_of_variant(response).startswith("OBJECT"), json_field(response, "credits", "bigint", INTEGER_TYPES))
+    return (handed_over.withColumn("charged", charged).groupBy("clinic_id", "provider", utc_month_start("sent_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("charged"), F.lit(0)).alias("credits"),
+                 F.coalesce(F.sum(F.when(F.col("status") == "failed", F.col("charged"))), F.lit(0)).alias("credits_failed"),
+                 F.count_if(F.col("charged").isNull()).alias("without_credits")))
+
+
+SMS_TIMELINESS_SQL = """
+SELECT n.clinic_id, date_trunc('month', t.called_at)::DATE AS month, count(*) AS messages,
+       count(*) FILTER (WHERE n.delivered_at <= t.called_at) AS in_time,
+       count(*) FILTER (WHERE n.delivered_at > t.called_at) AS late,
+       count(*) FILTER (WHERE n.delivered_at IS NULL) AS undelivered,
+       avg((epoch_us(t.called_at) - epoch_us(n.delivered_at)) / 1e6) AS mean_lead_secs
+FROM sms_notifications n JOIN tokens t ON t.id = n.token_id
+WHERE n.trigger_event = 'two_ahead' AND t.called_at IS NOT NULL GROUP BY ALL
+"""
+
+
+def sms_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many 'two ahead' messages reached patients before they were called, per clinic and UTC month of the call."""
+    messages = read_table(spark, data_dir, "sms_notifications").filter("trigger_event = 'two_ahead'").select(
+        "token_id", "clinic_id", "delivered_at")
+    calls = read_table(spark, data_dir, "tokens").filter("called_at is not null").select(F.col("id").alias("token_id"), "called_at")
+    lead = (F.unix_micros("called_at") - F.unix_micros("delivered_at")) / 1_000_000
+    return (messages.join(calls, "token_id").withColumn("lead", lead)
+            .groupBy("clinic_id", utc_month_start("called_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.expr("lead >= 0")).alias("in_time"), F.count_if(F.expr("lead < 0")).alias("late"),
+                 F.count_if(F.expr("lead is null")).alias("undelivered"), F.avg("lead").alias("mean_lead_secs")))

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a Parquet table at ``path``, in whatever store that is; other errors are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
@@ -31,7 +34,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     partitions that the new rows touch.
     """
     new = df
-    if _exists(spark, path):
+    if table_exists(spark, path):
         new = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
     new = new.cache()
     try:
@@ -71,7 +74,7 @@ def publish_version(tables: dict[str, DataFrame], out_dir: str) -> str:
 
 def _last_version(spark: SparkSession, out_dir: str) -> tuple[int, str | None]:
     listed = f"{out_dir.rstrip('/')}/versions"
-    if not _exists(spark, listed):
+    if not table_exists(spark, listed):
         return 0, None
     return tuple(spark.read.parquet(listed).agg(F.max(F.struct("number", "folder")).alias("last")).select("last.*").first())
 

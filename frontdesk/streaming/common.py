@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from frontdesk.schema import schema_of
 
@@ -36,20 +35,3 @@ def run_batches(df: DataFrame, handler, checkpoint: str, available_now: bool = T
     if available_now:
         q.awaitTermination()
     return q
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not os.path.exists(path):
-        return False
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def latest_versions(changelog: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
-    """Merge on read: the row with the highest version per key."""
-    cols = [c for c in changelog.columns if c not in keys]
-    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*cols), version).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols if c != version])

@@ -1,12 +1,8 @@
 """Live per-session counters from the command stream: tokens issued and commands seen.
 
-Each micro-batch appends the commands it has not seen before (by cmd_id) to a
-``seen`` table partitioned by session_date, then recounts only the sessions
-the batch touched and appends their counters with the batch id.  The current
-counters are the latest version per session (merge on read).  Because the
-recount reads every seen command of a session, the result is exact whatever
-the order in which files arrive, and a re-run batch only rewrites the same
-versions.
+Each micro-batch is appended to the table of arrivals that the ingest stream keeps (``streaming.ingest``), and the
+counters are computed from the copy of each command that was received first.  So a command counts once, also if its
+copies name different days, and the result is exact whatever the order of files and across restarts.
 """
 
 from __future__ import annotations
@@ -14,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frontdesk.functions.columns import local_date
 from frontdesk.schema import ACTIONS
-from frontdesk.spark import ensure_checkpoint_dir, scratch_dir
 from frontdesk.sources.tables import read_table, table_path
-from frontdesk.streaming.common import command_stream, latest_versions, run_batches, table_exists
+from frontdesk.spark import scratch_dir
+from frontdesk.streaming.ingest import first_arrivals, run_ingest_stream
 
 K = ["clinic_id", "session_date"]
 
@@ -31,46 +26,20 @@ def session_counts(seen: DataFrame) -> DataFrame:
     adds = seen.filter(F.col("action") == "add_patient").join(first.select(*K, "first_open"), K)
     issued = adds.filter(F.struct("ts", "cmd_id") > F.col("first_open")).groupBy(*K).agg(
         F.count(F.lit(1)).alias("issued"))
-    return first.join(issued, K, "left").select(*K, F.coalesce("issued", F.lit(0)).alias("issued"),
+    return first.join(issued, K, "left").select(*K, F.coalesce("issued", F.lit(0)).cast("bigint").alias("issued"),
                                                "commands_seen")
 
 
-def counters_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clinics: DataFrame, work: str) -> None:
-    ensure_checkpoint_dir(spark)
-    seen_path, log_path = f"{work}/seen", f"{work}/counters"
-    c = clinics.select(F.col("id").alias("clinic_id"), "timezone")
-    rows = (batch.filter(F.col("action").isin(*ACTIONS)).join(c, "clinic_id")
-            .withColumn("session_date", F.coalesce("session_date", local_date("ts", "timezone")))
-            .select("cmd_id", *K, "ts", "action").dropDuplicates(["cmd_id"]))
-    # Also the sessions of commands seen before: a run that broke off may have stored commands but not their counts.
-    touched = rows.select(*K).distinct().checkpoint()
-    if table_exists(spark, seen_path):
-        rows = rows.join(spark.read.parquet(seen_path).select("session_date", "cmd_id"),
-                         ["session_date", "cmd_id"], "left_anti")
-    # Materialise the new rows before appending them: computed again afterwards, the anti join
-    # would see them as already seen.
-    rows = rows.checkpoint()
-    rows.write.mode("append").partitionBy("session_date").parquet(seen_path)
-    if touched.isEmpty():
-        return
-    seen = spark.read.parquet(seen_path).join(touched, K, "left_semi")
-    session_counts(seen).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
-
-
-def run_counters_stream(spark: SparkSession, source: str, clinics: DataFrame, work: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None):
-    stream = command_stream(spark, source, max_files_per_trigger)
-    return run_batches(stream, lambda df, bid: counters_batch(spark, df, bid, clinics, work), checkpoint)
-
-
-def current_counters(spark: SparkSession, work: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{work}/counters"), K)
+def current_counters(spark: SparkSession, arrivals: str) -> DataFrame:
+    """The counters of all sessions with a command that has a known action and clinic."""
+    first = first_arrivals(spark.read.parquet(arrivals))
+    unusable = F.coalesce(F.col("reason").isin("unknown_action", "unknown_clinic"), F.lit(False))
+    return session_counts(first.filter(~unusable & F.col("action").isin(*ACTIONS)))
 
 
 def stream_session_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the counter stream over the command files of ``data_dir`` and return the current counters."""
+    """Take in the command files of ``data_dir`` as a stream and return the current counters."""
     work = scratch_dir(spark, "counters-stream")
-    run_counters_stream(spark, table_path(data_dir, "commands"), read_table(spark, data_dir, "clinics"),
-                        work, f"{work}/checkpoint")
-    return current_counters(spark, work).select(*K, F.col("issued").cast("bigint"),
-                                                F.col("commands_seen").cast("bigint"))
+    run_ingest_stream(spark, table_path(data_dir, "commands"), read_table(spark, data_dir, "clinics"),
+                      f"{work}/arrivals", f"{work}/checkpoint")
+    return current_counters(spark, f"{work}/arrivals")

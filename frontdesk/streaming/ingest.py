@@ -1,11 +1,8 @@
 """Streaming ingest of command files into the clean command table, and the late-arrival report.
 
-Exactly-once without a state store: each micro-batch is cleaned like the
-batch job, and only cmd_ids not already in the clean table are appended (an
-anti join on (session_date, cmd_id), which prunes the table to the dates the
-batch touches).  Re-running a batch after a failure, or files arriving in any
-order, therefore never writes a command twice; copies of a command agree on
-every clean column, so whichever copy lands first is the right one.
+Each micro-batch is cleaned like the batch job and appended to a table of arrivals, unusable commands with the reason.
+Readers take the copy of each command that was received first (``clean_arrivals``).  Taking the least is the same in any
+order and however often, so files may land in any order and a batch may be written twice after a failure.
 """
 
 from __future__ import annotations
@@ -13,40 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frontdesk.operators.commands import clean_commands
-from frontdesk.spark import scratch_dir
+from frontdesk.operators.commands import CLEAN_COLUMNS, judged_commands
 from frontdesk.sources.tables import read_table, table_path
-from frontdesk.streaming.common import command_stream, run_batches, table_exists
+from frontdesk.spark import scratch_dir
+from frontdesk.streaming.common import command_stream, run_batches
+
+
+def ingest_batch(batch: DataFrame, clinics: DataFrame, arrivals: str) -> None:
+    """Clean one micro-batch and append its commands to the table of arrivals."""
+    judged_commands(batch, clinics).select(*CLEAN_COLUMNS, "received_at", "reason").write.mode("append").parquet(arrivals)
+
+
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The copy of each command that was received first, over all batches."""
+    columns = [name for name in arrivals.columns if name != "cmd_id"]
+    first = F.min_by(F.struct(*columns), F.struct("received_at", "ts"))
+    return arrivals.groupBy("cmd_id").agg(first.alias("first")).select("cmd_id", "first.*")
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, clinics: DataFrame, out_dir: str) -> None:
-    """Clean one micro-batch and append its new commands and new quarantined rows."""
-    clean, bad = clean_commands(batch, clinics)
-    for df, path, keys, parts in ((clean, f"{out_dir}/commands_clean", ["session_date", "cmd_id"], ["session_date"]),
-                                  (bad, f"{out_dir}/commands_quarantine", ["cmd_id"], None)):
-        if table_exists(spark, path):
-            df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-        w = df.write.mode("append")
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(path)
+def clean_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
+    """The clean command table: one row per usable command."""
+    return first_arrivals(spark.read.parquet(arrivals)).filter("reason is null").select(*CLEAN_COLUMNS)
 
 
-def run_ingest_stream(spark: SparkSession, source: str, clinics: DataFrame, out_dir: str, checkpoint: str,
+def run_ingest_stream(spark: SparkSession, source: str, clinics: DataFrame, arrivals: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the ingest stream from ``source`` into ``out_dir``."""
+    """Start (or resume) the ingest stream from ``source`` into the table ``arrivals``."""
     stream = command_stream(spark, source, max_files_per_trigger)
-    return run_batches(stream, lambda df, _bid: ingest_batch(spark, df, clinics, out_dir), checkpoint,
-                       available_now)
+    return run_batches(stream, lambda df, _bid: ingest_batch(df, clinics, arrivals), checkpoint, available_now)
 
 
 def stream_ingest_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the command files of ``data_dir`` as a stream and return the resulting clean table."""
     work = scratch_dir(spark, "ingest-stream")
     run_ingest_stream(spark, table_path(data_dir, "commands"), read_table(spark, data_dir, "clinics"),
-                      f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out/commands_clean").select(
-        "cmd_id", "ts", "clinic_id", "session_date", "action", "name", "phone", "token_number", "seconds")
+                      f"{work}/arrivals", f"{work}/checkpoint")
+    return clean_arrivals(spark, f"{work}/arrivals")
 
 
 LATE_AFTER_SECONDS = 600
@@ -82,7 +81,4 @@ def stream_late_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work}/arrivals"
     run_batches(command_stream(spark, table_path(data_dir, "commands")),
                 lambda df, bid: late_batch(df, bid, path), f"{work}/checkpoint")
-    if not table_exists(spark, path):
-        empty = read_table(spark, data_dir, "commands").limit(0)
-        late_batch(empty, -1, path)
     return late_commands_from(spark.read.parquet(path))

@@ -26,8 +26,9 @@ from frontdesk.operators.commands import dedupe_commands
 from frontdesk.operators.queue_machine import OUTPUT_NAMES, SessionQueue
 from frontdesk.operators.replay import notices_view, replay, tokens_view, with_session_key
 from frontdesk.schema import ACTIONS
+from frontdesk.sources.sinks import table_exists
 from frontdesk.spark import ensure_checkpoint_dir
-from frontdesk.streaming.common import command_stream, table_exists
+from frontdesk.streaming.common import command_stream
 
 BOARD_DDL = (
     "kind string, clinic_id bigint, session_date date, version bigint, token_id bigint, token_number int, "

@@ -20,6 +20,8 @@ CASES = [
     (q.check_unique, q.CHECK_UNIQUE_SQL, ["table_name", "key_name", "key_value"]),
     (m.sms_delivery_update_job, m.SMS_DELIVERY_UPDATE_JOB_SQL, ["id"]),
     (m.unknown_receipts, m.UNKNOWN_RECEIPTS_SQL, ["provider_msg_id", "ts", "status"]),
+    (m.sms_billing, m.SMS_BILLING_SQL, ["clinic_id", "provider", "month"]),
+    (m.sms_timeliness, m.SMS_TIMELINESS_SQL, ["clinic_id", "month"]),
     (h.end_of_day_close, h.END_OF_DAY_CLOSE_SQL, ["session_id"]),
     (h.requeue_lineage, h.REQUEUE_LINEAGE_SQL, ["token_id"]),
     (h.action_timeline, h.ACTION_TIMELINE_SQL, ["id"]),

@@ -6,14 +6,13 @@ import os
 import random
 
 import pyarrow.parquet as pq
-import pytest
 
 from frontdesk.plans import command_jobs
 from frontdesk.sources.tables import read_table
 from frontdesk.streaming import counters, ingest, queue
 from frontdesk.streaming.sql import STREAM_LATE_COMMANDS_SQL, STREAM_SESSION_COUNTERS_SQL
 from tests.compare import assert_same, duckdb_frame
-from tests.tables import at, clinic, command, write_tables
+from tests.tables import DAY, at, clinic, command, write_tables
 
 
 def split_commands(src_dir: str, dest: str, parts: int, seed: int) -> list[str]:
@@ -44,8 +43,7 @@ def test_ingest_stream_survives_restart(spark, sf001, tmp_path):
     for f in files[3:]:
         os.link(f, landing / os.path.basename(f))
     ingest.run_ingest_stream(spark, str(landing), clinics, out, ck, max_files_per_trigger=2)
-    got = spark.read.parquet(f"{out}/commands_clean").select(
-        "cmd_id", "ts", "clinic_id", "session_date", "action", "name", "phone", "token_number", "seconds")
+    got = ingest.clean_arrivals(spark, out)
     assert_same(got, command_jobs.ingest_commands(spark, sf001).toPandas(), ["cmd_id"])
 
 
@@ -53,12 +51,11 @@ def test_counters_stream_matches_batch(spark, sf001, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     split_commands(sf001, str(landing), 5, seed=11)
-    work = str(tmp_path / "work")
-    counters.run_counters_stream(spark, str(landing), read_table(spark, sf001, "clinics"), work,
-                                 str(tmp_path / "ck"), max_files_per_trigger=1)
-    got = counters.current_counters(spark, work).select(
-        "clinic_id", "session_date", "issued", "commands_seen")
-    assert_same(got, duckdb_frame(sf001, STREAM_SESSION_COUNTERS_SQL), ["clinic_id", "session_date"])
+    arrivals = str(tmp_path / "arrivals")
+    ingest.run_ingest_stream(spark, str(landing), read_table(spark, sf001, "clinics"), arrivals, str(tmp_path / "ck"),
+                             max_files_per_trigger=1)
+    assert_same(counters.current_counters(spark, arrivals), duckdb_frame(sf001, STREAM_SESSION_COUNTERS_SQL),
+                ["clinic_id", "session_date"])
 
 
 def test_late_commands_stream_matches_batch(spark, sf001):
@@ -66,19 +63,18 @@ def test_late_commands_stream_matches_batch(spark, sf001):
     assert_same(got, duckdb_frame(sf001, STREAM_LATE_COMMANDS_SQL), ["cmd_id"])
 
 
-def test_counters_survive_a_stop_between_their_two_writes(spark, sf0001, tmp_path, monkeypatch):
-    batch, clinics = read_table(spark, sf0001, "commands"), read_table(spark, sf0001, "clinics")
-    work = str(tmp_path / "work")
-
-    def broken(_):
-        raise RuntimeError("stopped before the counters were written")
-
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(counters, "session_counts", broken)
-        counters.counters_batch(spark, batch, 0, clinics, work)
-    counters.counters_batch(spark, batch, 0, clinics, work)
-    got = counters.current_counters(spark, work).select("clinic_id", "session_date", "issued", "commands_seen")
-    assert_same(got, duckdb_frame(sf0001, STREAM_SESSION_COUNTERS_SQL), ["clinic_id", "session_date"])
+def test_the_copy_received_first_counts_in_any_order_and_batches_may_be_written_twice(spark, tmp_path):
+    """Copies of command 2 name different days and land in separate files, the first one last."""
+    other = command(2, at(9, 1), "add_patient", session_date=DAY.replace(day=5), name="Later copy") | {"received_at": at(15)}
+    files = [[other], [command(1, at(9), "open_session")], [command(2, at(9, 1), "add_patient", name="First copy")]]
+    arrivals = str(tmp_path / "arrivals")
+    for number, rows in enumerate(files):
+        source = write_tables(spark, tmp_path / f"in{number}", commands=rows, clinics=[clinic()])
+        for _ in range(2):
+            ingest.ingest_batch(read_table(spark, source, "commands"), read_table(spark, source, "clinics"), arrivals)
+    clean = {row.cmd_id: (row.name, row.session_date) for row in ingest.clean_arrivals(spark, arrivals).collect()}
+    assert clean == {1: (None, DAY), 2: ("First copy", DAY)}
+    assert [tuple(row) for row in counters.current_counters(spark, arrivals).collect()] == [(1, DAY, 1, 2)]
 
 
 def test_live_queue_keeps_late_commands_on_every_later_board(spark, tmp_path):
