@@ -1,13 +1,14 @@
 """Address rules, text statistics and their safe cutoffs, and licence notices."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from frontdesk.llm.license_scan import TEMPLATES, find_licenses
+from frontdesk.llm.license_scan import OTHER_NOTICES, common_notices, find_licenses
 from frontdesk.llm.quality_rules import binomial_tail, judge_documents, safe_cutoffs, text_statistics
 from frontdesk.llm.url_filter import judge_pages
 from tests.llm.odd import ODD_TEXTS, texts
@@ -101,7 +102,7 @@ def test_rules_without_labels_and_on_odd_rows(spark):
 
 
 def test_licences(spark):
-    apache, grant = TEMPLATES[0][1], TEMPLATES[4][1]
+    apache, grant = OTHER_NOTICES[0][1], OTHER_NOTICES[2][1]
     rows = [(30, f"Title\n{apache}\nText"), (31, grant.upper().replace("SOFTWARE", "Program", 1)), (31, grant),
             (32, "The licence of this software is not known to us."), (33, f"{grant[:80]}\n{grant[80:]}")]
     found = {(row.doc_id, row.license_id) for row in find_licenses(texts(spark, ODD_TEXTS + rows)).collect()}
@@ -110,9 +111,46 @@ def test_licences(spark):
 
 
 def test_licence_notices_inside_longer_lines(spark):
-    apache, short = TEMPLATES[0][1], TEMPLATES[10][1]
+    apache, short = OTHER_NOTICES[0][1], "Licensed under CC BY 4.0."
     filler = "nothing but ordinary words here "
     rows = [(1, f"{filler}{apache} {filler}"), (2, f"{filler * 30}{short} {filler}{short}"),
             (3, f"{filler}Licensed under the\nApache License, Version 2.0. {filler}"), (4, filler * 30)]
     found = {(row.doc_id, row.license_id, row.dice, row.n_passages) for row in find_licenses(texts(spark, rows)).collect()}
     assert found == {(1, "Apache-2.0", 1, 1), (2, "CC-BY-4.0", 1, 2), (3, "Apache-2.0", 1, 1)}
+
+
+def test_every_notice_is_its_own_licence_and_relatives_are_told_apart(spark):
+    notices = common_notices()
+    cases = [("... under the GNU General Public License, version 2.", {"GPL-2.0"}),
+             ("GNU Lesser General Public License, version 2 or later", {"LGPL-2.0-or-later"}),
+             ("This project is licensed under the ISC License.", {"ISC"}),
+             ("This project is licensed under the BSD License.", set()),
+             ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.", {"CC-BY-4.0", "CC-BY-SA-4.0"})]
+    rows = [(n, notice) for n, (_, notice, *_) in enumerate(notices)] + [(1000 + n, text) for n, (text, _) in enumerate(cases)]
+    found: dict[int, dict[str, float]] = {}
+    for row in find_licenses(texts(spark, rows)).collect():
+        found.setdefault(row.doc_id, {})[row.license_id] = row.dice
+    assert all(found[n] == {licence: 1.0} for n, (licence, *_) in enumerate(notices))
+    assert [set(found.get(1000 + n, {})) for n in range(len(cases))] == [expected for _, expected in cases]
+
+
+def _most_similar_run(text: str, notice: str) -> float:
+    """Compare every run of words with the notice; a pair of the notice that repeats in a run counts once."""
+    pairs, known = ([*zip(words, words[1:])] for words in (text.split(), notice.split()))
+    wanted, best = set(known), 0.0
+    for start in range(len(pairs)):
+        for end in range(start + 1, len(pairs) + 1):
+            hits = [pair for pair in pairs[start:end] if pair in wanted]
+            shared = len(set(hits))
+            best = max(best, 2 * shared / (end - start - len(hits) + shared + len(wanted)))
+    return best
+
+
+def test_similarity_equals_that_of_trying_every_run(spark):
+    dice = random.Random(8)
+    notice = "a b c d a b e f g h"
+    rows = [(n, " ".join(dice.choice((word, word, word, word, "x", "a b")) for word in f"y {notice} z {notice[:9]}".split()))
+            for n in range(60)]
+    found = {row.doc_id: row.dice for row in find_licenses(texts(spark, rows), [("L", notice)]).collect()}
+    expected = {n: best for n, text in rows if (best := _most_similar_run(text, notice)) >= 0.8}
+    assert len(expected) > 9 and found == pytest.approx(expected)
