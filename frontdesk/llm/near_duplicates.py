@@ -124,8 +124,12 @@ def near_duplicates(documents: DataFrame, width: int = 4, radius: int = 4,
 def keep_one_of_each_group(documents: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     """The rows, with all their columns, of the smallest ``doc_id`` in each group of near duplicates.
 
-    Of repeated rows with one id, one stays.  Rows without an id are dropped, as a group could not name them.
+    Repeated rows stay once.  Different texts that share an id stay together.  Rows without an id can't be named by a
+    group, so only equal texts among them are merged.
     """
     groups = near_duplicates(documents, width, radius)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # In a struct, the columns of the documents clash with no other.
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text"))
+    found = rows.join(kept, "doc_id", "left_semi").unionByName(rows.where("doc_id is null"))
+    return found.dropDuplicates(["doc_id", "text"]).select("row.*")

@@ -8,6 +8,7 @@ bit field from which positions no continuation exists.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,8 +23,8 @@ from sentencepiece import SentencePieceProcessor
 from frontdesk.llm.tables import ROWS_AT_ONCE
 
 SPACE = "▁"
-#: Remembered encodings and checks per Python worker.  Beyond it they are forgotten and found anew.
-REMEMBERED = 200_000
+#: Remembered encodings, and as many checks, per Python worker.  Beyond it they are forgotten and found anew.
+REMEMBERED = 150_000
 #: Longer words are encoded each time, so that a few huge ones do not fill the memory.
 REMEMBERED_LENGTH = 100
 _NEVER = float("-inf")
@@ -67,7 +68,7 @@ class PieceEncoder:
         self.matches = ahocorasick.Automaton()
         whole = {piece for piece in pieces if self.merged(piece) == [piece]}
         for piece in whole:
-            self.matches.add_word(piece, piece)
+            self.matches.add_word(piece, (len(piece) - 1, piece))
         self.matches.make_automaton()
         #: The next shorter piece that a piece starts with.
         self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in whole), None)
@@ -99,26 +100,35 @@ class PieceEncoder:
     def backtrack(self, text: str) -> tuple[int, ...]:
         """The ids of a text in which white space is already escaped."""
         # The longest pieces one after another are the first path to try, and often the right one.
-        chosen = [piece for _, piece in self.matches.iter_long(text)]
-        if "".join(chosen) != text or not all(map(self.fits.__getitem__, zip(chosen, chosen[1:]))):
-            chosen = self._search(text)
-        return tuple(chain.from_iterable((self.ids[piece],) if piece in self.ids else
-                                         (self.bytes[byte] for byte in piece.encode("utf-8", "replace"))
-                                         for piece in chosen))
-
-    def _search(self, text: str) -> list[str]:
+        chosen = [piece for _, (_, piece) in self.matches.iter_long(text)]
+        fitting = list(map(self.fits.__getitem__, zip(chosen, chosen[1:])))
+        if "".join(chosen) != text:
+            chosen = self._search(text, [], None)
+        elif False in fitting:
+            at = fitting.index(False) + 1
+            chosen = self._search(text, chosen[:at], self.shorter[chosen[at]])
+        try:
+            return tuple(map(self.ids.__getitem__, chosen))
+        except KeyError:
+            return tuple(chain.from_iterable((self.ids[piece],) if piece in self.ids else
+                                             (self.bytes[byte] for byte in piece.encode("utf-8", "replace"))
+                                             for piece in chosen))
+
+    def _search(self, text: str, chosen: list[str], piece: str | None) -> list[str]:
+        """Go on from pieces that fit each other, with ``piece`` or a shorter one next; without any, start anew."""
         # Matches come by their end, so the longest from each start is the last to be kept.
-        longest = {end + 1 - len(piece): piece for end, piece in self.matches.iter(text)}
+        longest = {end - more: found for end, (more, found) in self.matches.iter(text)}
         fits, shorter, size = self.fits, self.shorter, len(text)
         failed = bytearray(size // 8 + 1)
-        chosen: list[str] = []
-        last, at, piece = None, 0, longest.get(0, text[0])
+        if chosen:
+            last, at = chosen[-1], sum(map(len, chosen))
+        else:
+            last, at, piece = None, 0, longest.get(0, text[0])
         while at < size:
             while piece:
                 end = at + len(piece)
                 # An unknown character takes part in no merge, so it fits everything.
-                if not failed[end >> 3] >> (end & 7) & 1 and (
-                        last not in shorter or piece not in shorter or fits[last, piece]):
+                if not failed[end >> 3] >> (end & 7) & 1 and (last is None or fits[last, piece]):
                     break
                 piece = shorter.get(piece)
             if piece:
@@ -156,7 +166,10 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
     """One encoder per Python worker, which its tasks share."""
-    return PieceEncoder(model)
+    encoder = PieceEncoder(model)
+    # The encoder lives as long as its worker, so the garbage collector need not look through it again and again.
+    gc.freeze()
+    return encoder
 
 
 def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:

@@ -9,6 +9,7 @@ that several documents share are whole windows hashed and compared.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -108,12 +109,13 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("binary").alias("text"))
 
 
-def _uncovered(words: list[bytes], repeated: Sequence[int] | None, length: int) -> list[bytes]:
-    """The words outside all windows whose hashes are ``repeated``."""
+def _uncovered(words: list[bytes], repeated: Sequence[int] | None, length: int, units: list[bytes] | None = None) -> list[bytes]:
+    """The words outside all windows whose hashes are ``repeated``, or what ``units`` has in their places."""
+    units = words if units is None else units
     if repeated is None or len(words) < length:
-        return words
+        return units
     starts = np.flatnonzero(np.isin(WindowHashes(words).all(length), np.asarray(repeated, np.int64).view(np.uint64)))
-    return [words[i] for i in np.flatnonzero(~_spans(starts, starts + length, len(words)))]
+    return [units[i] for i in np.flatnonzero(~_spans(starts, starts + length, len(words)))]
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -137,21 +139,26 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
 def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     """The rows with repeated passages cut from ``text``, and ``n_chars``, where there is one, counted again.
 
-    Texts that lose nothing stay as they are, with their line ends.  A document of which nothing is left is dropped.
+    Everything else stays as it is, line ends included.  A document of which no word is left is dropped.
     """
     found = repeated_windows(documents, length)
 
+    def shortened(text: bytes, repeated: Sequence[int]) -> str:
+        # Each word goes with the white space behind it.
+        units = re.findall(rb"\S+\s*", text)
+        return b"".join(_uncovered(text.split(), repeated, length, units)).decode("utf-8", "replace")
+
     @F.pandas_udf("string")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.Series:
-        return pd.Series([None if hashes is None else
-                          b" ".join(_uncovered(text.split(), hashes, length)).decode("utf-8", "replace")
-                          for text, hashes in zip(texts, repeated)], dtype=object)
+        return pd.Series([None if hashes is None else shortened(text, hashes) for text, hashes in zip(texts, repeated)],
+                         dtype=object)
 
     joined = documents.join(found, documents["doc_id"] == found["doc_id"], "left")
-    text = F.when(found["hashes"].isNull(), documents["text"]).otherwise(
-        cut(documents["text"].cast("binary"), found["hashes"]))
-    columns = [text.alias(name) if name == "text" else documents[name] for name in documents.columns]
-    result = joined.select(*columns, found["hashes"].isNotNull().alias("_was_cut"))
+    was_cut = found["hashes"].isNotNull()
+    text = F.when(was_cut, cut(documents["text"].cast("binary"), found["hashes"])).otherwise(documents["text"])
+    row = F.struct(*(text.alias(name) if name == "text" else documents[name] for name in documents.columns))
+    # In a struct, the columns of the documents clash with no other.
+    result = joined.select(row.alias("row"), was_cut.alias("was_cut")).where("not was_cut or row.text != ''").select("row.*")
     if "n_chars" in documents.columns:
         result = result.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return result.where("not _was_cut or text != ''").drop("_was_cut")
+    return result

@@ -87,6 +87,11 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert kept.columns == texts(spark, []).columns
 
 
+def test_no_unique_text_is_lost_for_want_of_an_id_of_its_own(spark):
+    rows = [(None, "no id"), (None, "no id"), (None, "none here either"), (3, "one text of an id"), (3, "and quite another one")]
+    assert sorted(row.text for row in keep_one_of_each_group(texts(spark, rows)).collect()) == sorted({text for _, text in rows})
+
+
 def _without_repeats(rows, length):
     first = {}
     words = {doc_id: (text or "").encode().split() for doc_id, text in rows}
@@ -132,8 +137,9 @@ def test_repeated_passages_of_odd_rows(spark):
 
 
 def test_cut_documents_keep_their_columns_and_untouched_ones_their_line_ends(spark):
-    rows = [(1, "first\n" + PASSAGE), (2, PASSAGE), (3, PASSAGE + " tail"), (4, "other\ntext"), (5, None)]
+    rows = [(1, "first\n" + PASSAGE), (2, PASSAGE), (3, PASSAGE + " tail"), (4, "other\ntext"), (5, None),
+            (6, f"a\nb  c\n{PASSAGE}\nd\te\n")]
     kept = without_repeated_passages(texts(spark, rows))
     assert kept.columns == texts(spark, []).columns
     assert {row.doc_id: (row.text, row.n_chars) for row in kept.collect()} == {
-        1: (rows[0][1], len(rows[0][1])), 3: ("tail", 4), 4: ("other\ntext", 10), 5: (None, None)}
+        1: (rows[0][1], len(rows[0][1])), 3: ("tail", 4), 4: ("other\ntext", 10), 5: (None, None), 6: ("a\nb  c\nd\te\n", 11)}
