@@ -131,5 +131,7 @@ def keep_one_of_each_group(documents: DataFrame, width: int = 4, radius: int = 4
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     # In a struct, the columns of the documents clash with no other.
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text"))
-    found = rows.join(kept, "doc_id", "left_semi").unionByName(rows.where("doc_id is null"))
-    return found.dropDuplicates(["doc_id", "text"]).select("row.*")
+    # The first part is dealt by id already, which serves the merging of repeated rows, too.
+    parts = rows.join(kept, "doc_id", "left_semi"), rows.where("doc_id is null")
+    named, nameless = (part.dropDuplicates(["doc_id", "text"]).select("row.*") for part in parts)
+    return named.unionByName(nameless)

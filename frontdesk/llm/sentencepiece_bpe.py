@@ -159,6 +159,11 @@ class PieceEncoder:
             words = [*joined, run + words[-1]]
         return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
+    def forget(self) -> None:
+        """Give back the memory of remembered encodings."""
+        for remembered in (self.fits, self.parts, self.words):
+            remembered.clear()
+
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
@@ -191,6 +196,8 @@ def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                      pa.array([encoder.decode(ids) for ids in found], pa.string())], ["doc_id", "ids", "decoded_text"])
+        # Python workers outlive their tasks, and what they remember would be missing in later stages.
+        encoder.forget()
 
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
         run, "doc_id bigint, ids array<int>, decoded_text string")
