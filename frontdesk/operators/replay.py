@@ -4,8 +4,8 @@ Plan: scan commands -> join the clinic (time zone, seed) -> hash-partition on
 (clinic_id, session_date) -> sort each partition by (session, ts, cmd_id) ->
 stream each partition's sessions, one after another, through ``SessionQueue``
 with ``mapInPandas``.  That is one shuffle of the log.  Rows arrive in Arrow
-batches, so a very large clinic-day is replayed in memory bounded by its live
-queue, not by its length; finished tokens are emitted as they finish.
+batches and finished tokens are emitted as they finish, so of a very large
+clinic-day a task only holds a few numbers per token.
 
 The result is one tagged table of effects (``kind`` column); the views below
 turn it into tokens, sessions, the consultation log, rejects and the applied
