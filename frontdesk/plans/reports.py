@@ -120,13 +120,24 @@ FROM (SELECT *,
 """
 
 
-def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each logged consultation, the rounded mean of the session's last five durations."""
-    log = read_table(spark, data_dir, "consult_time_log")
-    w = Window.partitionBy("session_id").orderBy("recorded_at", "id").rowsBetween(-4, 0)
+def rolling_average(spark: SparkSession, data_dir: str, rows_together: int = 100_000) -> DataFrame:
+    """After each logged consultation, the rounded mean of the session's last five durations.
+
+    A session's log is cut into runs of ``rows_together`` rows, each of which also gets the last four rows before it, so no
+    task needs a whole large session.
+    """
+    log = read_table(spark, data_dir, "consult_time_log").select("id", "session_id", "recorded_at", "duration_seconds")
+    place = F.col("place") - 1
+    run = F.floor(place / rows_together)
+    lent = F.struct((run + 1).alias("number"), F.lit(True).alias("lent"))
+    own = F.struct(run.alias("number"), F.lit(False).alias("lent"))
+    is_last = place % rows_together >= rows_together - 4
+    runs = rank_within(log, ["session_id"], [F.col("recorded_at"), F.col("id")], "place").withColumn(
+        "run", F.explode(F.when(is_last, F.array(own, lent)).otherwise(F.array(own))))
+    w = Window.partitionBy("session_id", "run.number").orderBy("place").rowsBetween(-4, 0)
     s, n = F.sum(F.col("duration_seconds").cast("bigint")).over(w), F.count(F.lit(1)).over(w)
-    return log.select("id", "session_id", "recorded_at", "duration_seconds",
-                      mean_half_up(s, n).alias("rolling_avg_secs"), n.cast("int").alias("samples"))
+    return runs.select(*log.columns, mean_half_up(s, n).alias("rolling_avg_secs"), n.cast("int").alias("samples"),
+                       "run.lent").filter(~F.col("lent")).drop("lent")
 
 
 TODAY_SUMMARY_SQL = """

@@ -29,15 +29,17 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | None = None) -> int:
     """Append the rows of ``df`` whose keys are not yet in the table at ``path``; return how many.
 
-    The anti join on the keys makes a rerun add nothing.  When the keys
-    include the partition column, Spark prunes the existing table to the
-    partitions that the new rows touch.
+    The anti join on the keys makes a rerun add nothing.  When the keys include a partition column, such as a day, only
+    the partitions that ``df`` has rows for are read.
     """
-    new = df
-    if table_exists(spark, path):
-        new = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-    new = new.cache()
+    batch = df.cache()
     try:
+        new = batch
+        if table_exists(spark, path):
+            stored = spark.read.parquet(path)
+            for column in set(partition_by or ()) & set(keys):
+                stored = stored.filter(F.col(column).isin([row[0] for row in batch.select(column).distinct().collect()]))
+            new = batch.join(stored.select(*keys), keys, "left_anti")
         n = new.count()
         if n:
             w = new.write.mode("append")
@@ -45,7 +47,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                 w = w.partitionBy(*partition_by)
             w.parquet(path)
     finally:
-        new.unpersist()
+        batch.unpersist()
     return n
 
 

@@ -36,3 +36,7 @@ CASES = [
 @pytest.mark.parametrize("fn,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf001, fn, sql, key):
     assert_same(fn(spark, sf001), duckdb_frame(sf001, sql), key)
+
+
+def test_rolling_average_across_runs_of_a_large_session(spark, sf001):
+    assert_same(r.rolling_average(spark, sf001, rows_together=5), duckdb_frame(sf001, r.ROLLING_AVERAGE_SQL), ["id"])
