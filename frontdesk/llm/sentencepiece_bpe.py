@@ -9,6 +9,7 @@ bit field from which positions no continuation exists.
 from __future__ import annotations
 
 import gc
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,15 +24,16 @@ from sentencepiece import SentencePieceProcessor
 from frontdesk.llm.tables import ROWS_AT_ONCE
 
 SPACE = "▁"
-#: Remembered encodings, and as many checks, per Python worker.  Beyond it they are forgotten and found anew.
+#: Remembered encodings, and as many checks, per task.  Beyond it, new ones are found each time.
 REMEMBERED = 150_000
 #: Longer words are encoded each time, so that a few huge ones do not fill the memory.
 REMEMBERED_LENGTH = 100
 _NEVER = float("-inf")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class _Remembered(dict):
-    """A dictionary that computes missing values and stays bounded."""
+    """A dictionary that computes missing values, and keeps the first ones: common words come early."""
 
     def __init__(self, compute):
         super().__init__()
@@ -39,9 +41,7 @@ class _Remembered(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(key) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
+        if len(self) < REMEMBERED and len(key) <= REMEMBERED_LENGTH:
             self[key] = value
         return value
 
@@ -63,7 +63,7 @@ class PieceEncoder:
         #: Characters that follow each other inside some piece.  No merge crosses any other place.
         self.adjacent = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
         self.fits = _Remembered(lambda pair: self.merged(pair[0] + pair[1]) == list(pair))
-        self.parts = _Remembered(self.backtrack)
+        self.parts = _Remembered(self.encode_stretches)
         self.words = _Remembered(self.encode_word)
         self.matches = ahocorasick.Automaton()
         whole = {piece for piece in pieces if self.merged(piece) == [piece]}
@@ -91,14 +91,21 @@ class PieceEncoder:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of one word with its escaped space, put together from stretches that no merge joins."""
-        text = SPACE + word
         if word.isalpha():
-            return self.backtrack(text)
+            return self.backtrack(SPACE + word)
+        # Often a word that also stands alone, with punctuation behind it.
+        letters = _LETTERS.match(word)
+        if letters and word[(end := letters.end()) - 1:end + 1] not in self.adjacent:
+            return self.words[letters[0]] + self.parts[word[end:]]
+        return self.encode_stretches(SPACE + word)
+
+    def encode_stretches(self, text: str) -> tuple[int, ...]:
+        """The ids of a text in which white space is already escaped."""
         cuts = [0, *(i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.adjacent), len(text)]
-        return tuple(chain.from_iterable(self.parts[text[i:j]] for i, j in zip(cuts, cuts[1:])))
+        return tuple(chain.from_iterable(map(self.backtrack, (text[i:j] for i, j in zip(cuts, cuts[1:])))))
 
     def backtrack(self, text: str) -> tuple[int, ...]:
-        """The ids of a text in which white space is already escaped."""
+        """The ids of one stretch."""
         # The longest pieces one after another are the first path to try, and often the right one.
         chosen = [piece for _, (_, piece) in self.matches.iter_long(text)]
         fitting = list(map(self.fits.__getitem__, zip(chosen, chosen[1:])))
