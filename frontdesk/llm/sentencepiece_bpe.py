@@ -25,7 +25,7 @@ from frontdesk.llm.tables import ROWS_AT_ONCE
 
 SPACE = "▁"
 #: Remembered encodings, and as many checks, per task.  Beyond it, new ones are found each time.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Longer words are encoded each time, so that a few huge ones do not fill the memory.
 REMEMBERED_LENGTH = 100
 _NEVER = float("-inf")
