@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from frontdesk.llm.tables import ROWS_AT_ONCE
 
 SPACE = "▁"
-#: Remembered encodings, and as many checks, per task.  Beyond it, new ones are found each time.
+#: Remembered encodings per task, and as many checks per Python worker.  Beyond it, new ones are found each time.
 REMEMBERED = 300_000
 #: Longer words are encoded each time, so that a few huge ones do not fill the memory.
 REMEMBERED_LENGTH = 100
@@ -167,9 +167,9 @@ class PieceEncoder:
         return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def forget(self) -> None:
-        """Give back the memory of remembered encodings."""
-        for remembered in (self.fits, self.parts, self.words):
-            remembered.clear()
+        """Give back the memory of remembered encodings.  Which pieces fit each other stays known: it takes some 20 MB."""
+        self.parts.clear()
+        self.words.clear()
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
