@@ -29,6 +29,9 @@ SIMILARITY = 0.8
 RADIUS = 19
 #: Items indexed at once.  A larger benchmark is searched in blocks of this size, so an index never outgrows a task.
 ITEMS_AT_ONCE = 1000
+#: Windows of a text are laid from so many words at once, and compared in groups of so many.
+STARTS_AT_ONCE = 4096
+WINDOWS_AT_ONCE = 16_384
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
@@ -122,23 +125,33 @@ def find_items(index: BenchmarkIndex, text: bytes | None, threshold: float = SIM
         first, last = max(int(stretch[0]) - reach, 0), min(int(stretch[-1]) + reach + 1, len(hashes))
         near, marks = hashes[first:last], np.zeros(last - first + 1, np.int64)
         marks[stretch - first + 1] = 1
-        marks = np.cumsum(marks)
+        for laid in _windows(np.cumsum(marks), lengths, needed):
+            begin, end = int(laid[:, 0].min()), int((laid[:, 0] + laid[:, 1]).max())
+            pairs = index.candidates(_window_prints(near[begin:end], laid[:, 0] - begin, laid[:, 1]))
+            for window, item in pairs[laid[pairs[:, 0], 2] == index.lengths[pairs[:, 1]]].tolist():
+                start, shingles, length = laid[window].tolist()
+                score = similarity(Counter(near[start:start + shingles].tolist()), index.bags[item])
+                if score >= threshold and score > best.get(item, (0, 0, 0, 0.0))[3]:
+                    best[item] = (index.ids[item], first + start, min(length, len(words)), score)
+    return sorted(best.values(), key=lambda found: (found[1], found[2], found[0]))
+
+
+def _windows(known: np.ndarray, lengths: np.ndarray, needed: float) -> Iterator[np.ndarray]:
+    """Windows (start, shingles, words) in which the share ``needed`` of the shingles is known, in groups of bounded size.
+
+    ``known`` counts the known shingles before each place.
+    """
+    size = len(known) - 1
+    for begin in range(0, size, STARTS_AT_ONCE):
         laid = []
         for length in lengths:
-            shingles = min(max(int(length) - SHINGLE_WORDS + 1, 1), len(near))
-            starts = np.arange(len(near) - shingles + 1)
-            starts = starts[marks[starts + shingles] - marks[starts] >= needed * shingles]
+            shingles = min(max(int(length) - SHINGLE_WORDS + 1, 1), size)
+            starts = np.arange(begin, min(begin + STARTS_AT_ONCE, size - shingles + 1))
+            starts = starts[known[starts + shingles] - known[starts] >= needed * shingles]
             laid.append(np.stack([starts, np.full(len(starts), shingles), np.full(len(starts), length)], axis=1))
         laid = np.concatenate(laid)
-        if not len(laid):
-            continue
-        pairs = index.candidates(_window_prints(near, laid[:, 0], laid[:, 1]))
-        for window, item in pairs[laid[pairs[:, 0], 2] == index.lengths[pairs[:, 1]]].tolist():
-            start, shingles, length = laid[window].tolist()
-            score = similarity(Counter(near[start:start + shingles].tolist()), index.bags[item])
-            if score >= threshold and score > best.get(item, (0, 0, 0, 0.0))[3]:
-                best[item] = (index.ids[item], first + start, min(length, len(words)), score)
-    return sorted(best.values(), key=lambda found: (found[1], found[2], found[0]))
+        for group in range(0, len(laid), WINDOWS_AT_ONCE):
+            yield laid[group:group + WINDOWS_AT_ONCE]
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

@@ -2,7 +2,8 @@
 
 Each rule rejects texts whose statistic is above a cutoff.  Labelled documents show how many good ones a cutoff would
 reject.  A cutoff is used only where an exact binomial test rules out, for that language, that more than the allowed
-share of good documents lies above it.  The error probability of the tests is divided by their number, so all
+share of good documents lies above it.  The cutoffs of a measure are tested from loose to strict up to the first failure,
+so together they err no more often than one test.  The error probability is divided by the number of such sequences, so all
 guarantees hold together.  Everything runs in built-in DataFrame functions.
 """
 
@@ -20,6 +21,9 @@ WINDOW_WORDS = 5
 #: Largest share of good documents that all rules together may reject in a stratum, and the chance of missing that.
 REJECTED_SHARE = 0.02
 ERROR_PROBABILITY = 0.05
+#: How the measures divide that share.  The one that tells most gets most: with four languages, some 500 good documents of
+#: one can prove its cutoffs, and some 2,100 all others.
+PARTS = {"symbol_rate": 0.58, "duplicate_line_rate": 0.14, "repeated_word_rate": 0.14, "word_length": 0.14}
 MEASURES = {
     "symbol_rate": "n_symbols / greatest(word_chars, 1)",
     "duplicate_line_rate": "n_dup_lines / greatest(n_lines, 1)",
@@ -27,7 +31,7 @@ MEASURES = {
     "word_length": "word_chars / greatest(n_words, 1)",
 }
 
-#: Tried for each measure.  They are fixed beforehand, so the test of one says nothing about which others were tried.
+#: Tried for each measure, from strict to loose.  They are fixed beforehand.
 CUTOFFS = {
     "symbol_rate": [0.01, 0.02, 0.05, 0.1, 0.2],
     "duplicate_line_rate": [0.05, 0.1, 0.2, 0.3, 0.5],
@@ -105,16 +109,17 @@ def safe_cutoffs(labelled: DataFrame, rejected_share: float = REJECTED_SHARE,
     """The strictest cutoff per ``stratum`` that is proven safe, one column per measure; null where none is.
 
     ``labelled`` holds the statistics and ``stratum`` of good documents.  Each measure may reject its part of
-    ``rejected_share``, and every cutoff of every measure and stratum counts as one test.
+    ``rejected_share``, and the cutoffs of one measure in one stratum count as one test: a stricter cutoff rejects all that a
+    looser one does, so it can pass only after all looser ones have.
     """
     strata = labelled.agg(F.count_distinct("stratum")).first()[0]
-    tests = max(strata, 1) * sum(map(len, CUTOFFS.values()))
-    share = rejected_share / len(MEASURES)
+    tests = max(strata, 1) * len(MEASURES)
     counts = labelled.groupBy("stratum").agg(F.count("*").alias("total"), *(
         F.array(*(F.count_if(F.expr(MEASURES[name]) > cutoff) for cutoff in cutoffs)).alias(name)
         for name, cutoffs in CUTOFFS.items()))
 
     def strictest(name: str) -> Column:
+        share = rejected_share * PARTS[name]
         tried = F.transform(name, lambda rejected, i: F.when(
             (rejected <= F.col("total") * share)
             & (binomial_tail(rejected, F.col("total"), share) <= error_probability / tests),

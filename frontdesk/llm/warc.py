@@ -26,7 +26,7 @@ REVISIT_BYTES = 1000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "<urn:page:{}>"
 
-CHUNK_SCHEMA = ("page_id bigint, url string, record_type string, refers_to bigint, chunk int, content binary, "
+CHUNK_SCHEMA = ("record_id string, page_id bigint, url string, record_type string, refers_to bigint, chunk int, content binary, "
                 "digest_so_far string, bytes_so_far bigint, last_chunk boolean")
 
 
@@ -45,10 +45,11 @@ def mark_revisits(pages: DataFrame, smallest: int = REVISIT_BYTES) -> DataFrame:
     return payloads.join(stored, "digest", "left").withColumn("refers_to", other).drop("stored_id")
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     kind = "response" if refers_to is None else "revisit"
-    headers = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_RECORD_ID.format(page_id)}",
+    record_id = f"<{uuid.uuid4().urn}>" if page_id is None else _RECORD_ID.format(page_id)
+    headers = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_id}",
                "WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http; msgtype=response",
                "WARC-Payload-Digest: sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()]
     if url is not None:
@@ -65,7 +66,7 @@ def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write every page as a record, one archive per partition, and return the archives' paths as ``path``.
 
-    Pages without an id are left out, as no record could name them.
+    A page without an id gets a record with a name of its own, and always holds its payload.
 
     ``folder`` is a path or URI that all executors share.  Each attempt at a partition writes a file of its own and only
     the files of attempts that succeeded are listed, so lost executors leave no half-written archive in the result.
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                         member.write(part)
         yield (f"{folder.rstrip('/')}/{name}",)
 
-    columns = mark_revisits(pages).where("page_id is not null").select("page_id", "url", "payload", "digest", "refers_to")
+    columns = mark_revisits(pages).select("page_id", "url", "payload", "digest", "refers_to")
     return map_rows(columns, write, "path string").checkpoint()
 
 
@@ -103,8 +104,10 @@ def _headers(stream: BinaryIO) -> dict[str, str] | None:
     return headers if headers or line else None
 
 
-def _page_of(record_id: str | None) -> int | None:
-    return int(record_id.strip("<>").rpartition(":")[2]) if record_id else None
+def _page_of(record_id: str) -> int | None:
+    """The page that a record is named after, if any."""
+    scheme, _, number = record_id.strip("<>").rpartition(":")
+    return int(number) if scheme == "urn:page" else None
 
 
 def read_records(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
@@ -115,7 +118,8 @@ def read_records(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[t
         start = stream.tell()
         http = _headers(stream) or {}
         left = int(warc["content-length"]) - (stream.tell() - start)
-        page = _page_of(warc["warc-record-id"]), warc.get("warc-target-uri"), warc["warc-type"]
+        name = warc["warc-record-id"]
+        page = name, _page_of(name), warc.get("warc-target-uri"), warc["warc-type"]
         if warc["warc-type"] == "revisit":
             digest = base64.b32decode(warc["warc-payload-digest"].removeprefix("sha1:")).hex()
             yield *page, _page_of(warc["warc-refers-to"]), 0, b"", digest, int(http["content-length"]), True
@@ -124,7 +128,7 @@ def read_records(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[t
         while True:
             content = stream.read(min(chunk_bytes, left - size))
             if not content and size < left:
-                raise EOFError(f"archive ends inside the record of page {page[0]}")
+                raise EOFError(f"archive ends inside the record {name}")
             digest.update(content)
             size += len(content)
             yield *page, None, number, content, digest.hexdigest(), size, size == left

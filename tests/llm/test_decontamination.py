@@ -1,10 +1,11 @@
 """Benchmark items in documents, against a comparison of every window with every item."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 from frontdesk.llm import decontamination
-from frontdesk.llm.decontamination import drop_contaminated, find_benchmark_items
+from frontdesk.llm.decontamination import BenchmarkIndex, drop_contaminated, find_benchmark_items, find_items
 from tests.llm.odd import texts
 
 
@@ -56,6 +57,29 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     assert {row.doc_id for row in drop_contaminated(texts(spark, rows), benchmark).collect()} == clean
 
 
+def test_long_texts_are_searched_in_slices(monkeypatch):
+    rows, items = _built()
+    index = BenchmarkIndex.build(items)
+    text = " ".join(text for _, text in rows).encode()
+    whole = find_items(index, text)
+    assert {match[0] for match in whole} == {item_id for item_id, _ in items}
+    monkeypatch.setattr(decontamination, "STARTS_AT_ONCE", 50)
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 70)
+    assert find_items(index, text) == whole
+
+
+def test_a_text_made_of_items_takes_bounded_memory():
+    _, items = _built()
+    index = BenchmarkIndex.build(items)
+    text = " ".join(item for _, item in items * 60).encode()
+    tracemalloc.start()
+    try:
+        assert len(find_items(index, text)) == len(items)
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_and_items(spark):
     items = spark.createDataFrame([(1, None), (2, ""), (None, "one"), (3, "one"), (3, "one")], "item_id bigint, text string")
     assert [(row.doc_id, row.item_id) for row in find_benchmark_items(texts(spark), items).collect()] == [(5, 3)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frontdesk.llm.license_scan import OTHER_NOTICES, common_notices, find_licenses
-from frontdesk.llm.quality_rules import binomial_tail, judge_documents, safe_cutoffs, text_statistics
+from frontdesk.llm.quality_rules import PARTS, binomial_tail, judge_documents, safe_cutoffs, text_statistics
 from frontdesk.llm.url_filter import judge_pages
 from tests.llm.odd import ODD_TEXTS, texts
 
@@ -154,3 +154,13 @@ def test_similarity_equals_that_of_trying_every_run(spark):
     found = {row.doc_id: row.dice for row in find_licenses(texts(spark, rows), [("L", notice)]).collect()}
     expected = {n: best for n, text in rows if (best := _most_similar_run(text, notice)) >= 0.8}
     assert len(expected) > 9 and found == pytest.approx(expected)
+
+
+def test_a_few_hundred_good_documents_prove_a_symbol_cutoff(spark):
+    languages = F.explode(F.array(*map(F.lit, ["de", "en", "fr", "es"])))
+    labelled = spark.range(520).select(languages.alias("stratum")).select(
+        "stratum", F.lit(0).alias("n_symbols"), F.lit(1000).alias("word_chars"), F.lit(200).alias("n_words"),
+        F.lit(9).alias("n_lines"), F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"))
+    found = safe_cutoffs(labelled).collect()
+    assert [(row.symbol_rate, row.word_length) for row in found] == [(0.01, None)] * 4
+    assert math.isclose(sum(PARTS.values()), 1)

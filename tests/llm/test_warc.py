@@ -5,7 +5,8 @@ import hashlib
 
 import pytest
 
-from frontdesk.llm.warc import read_archives, read_records, write_archives
+from frontdesk.llm.tables import BYTES_AT_ONCE, in_chunks
+from frontdesk.llm.warc import CHUNK_BYTES, read_archives, read_records, write_archives
 
 LARGE = "<p>ü" * 5000
 
@@ -35,9 +36,24 @@ def test_round_trip_in_chunks(spark, tmp_path):
             assert max(len(part.content) for part in parts) <= 1000
 
 
-def test_empty_table_and_pages_without_id(spark, tmp_path):
-    for rows in ([], [(None, "http://a/", "x")]):
-        assert read_archives(write_archives(_pages(spark, rows), str(tmp_path / "none"))).count() == 0
+def test_empty_table(spark, tmp_path):
+    assert read_archives(write_archives(_pages(spark, []), str(tmp_path / "none"))).count() == 0
+
+
+def test_pages_without_id_keep_their_payloads(spark, tmp_path):
+    rows = [(None, "http://a/", LARGE), (None, "http://b/", LARGE), (None, None, None), (7, "http://c/", LARGE)]
+    chunks = read_archives(write_archives(_pages(spark, rows), str(tmp_path / "unnamed"))).collect()
+    assert len({row.record_id for row in chunks}) == 4
+    assert sorted((str(row.page_id), row.record_type, len(row.content)) for row in chunks) == [
+        ("7", "response", 25000), ("None", "response", 0), ("None", "response", 25000), ("None", "response", 25000)]
+
+
+def test_rows_are_sent_on_before_they_fill_the_memory():
+    rows = [(number, b"x" * CHUNK_BYTES) for number in range(100)]
+    chunks = list(in_chunks(iter(rows)))
+    assert [row for chunk in chunks for row in chunk] == rows
+    assert max(sum(len(content) for _, content in chunk) for chunk in chunks) <= BYTES_AT_ONCE
+    assert [len(chunk) for chunk in in_chunks((number, None) for number in range(1100))] == [500, 500, 100]
 
 
 def test_a_cut_archive_is_an_error(spark, tmp_path):
