@@ -1,6 +1,6 @@
 """The live queue as a stream: each session's commands kept in state, the board emitted after every change.
 
-Commands take effect as soon as they arrive.  A session's state holds its commands, and each micro-batch that brings new
+Commands take effect as soon as they arrive.  The state holds a session's commands, and each micro-batch that brings new
 ones replays them all in (ts, cmd_id) order with the same step function as the batch replay
 (``operators.queue_machine``).  So a command that arrives late, be it by minutes or days, is part of every later board.
 A notice is emitted once, when it is first due; a message that was sent can't be taken back.
@@ -35,7 +35,10 @@ BOARD_DDL = (
     "status string, tokens_ahead int, est_wait_seconds int, trigger_event string, at timestamp, "
     "patient_cmd bigint"
 )
-STATE_DDL = "commands string, sent string, version bigint"
+#: Per clinic: its commands, the notices sent, the version of its board, and until when the session is open.
+STATE_DDL = "sessions string"
+#: Clinics whose sessions of a day share one state.  Handing a state over costs far more than a short replay.
+CLINICS_AT_ONCE = 64
 #: How long a session is kept after its last command arrived.  A file must not land later than this after newer ones.
 KEEP = "3 days"
 _AT = {n: i for i, n in enumerate(OUTPUT_NAMES)}
@@ -57,17 +60,8 @@ def _whole(value) -> int | None:
     return None if value is None or value != value else int(value)
 
 
-def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    commands, sent, version = state.get if state.exists else ("{}", "[]", 0)
-    if state.hasTimedOut:
-        state.update((None, None, version))
-        return
-    arrived = [copy for frame in rows for copy in frame[_COPY].itertuples(index=False, name=None)]
-    if commands is None:
-        late = [("late", key[0], key[1], version, *[None] * 5, copy[3], pd.Timestamp(copy[2], unit="us", tz="UTC"), copy[0])
-                for copy in arrived]
-        yield _events(late)
-        return
+def _take(clinic_id: int, day, arrived: list[tuple], commands: str, sent: str, version: int) -> tuple[list[tuple], list]:
+    """The events that new commands of an open session cause, and what is kept of it."""
     # Per command, the copy that was received first, whatever the order of files.
     known = json.loads(commands)
     new = set()
@@ -78,28 +72,56 @@ def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
             new.add(cmd_id)
     out = []
     if new:
-        sent = {tuple(notice) for notice in json.loads(sent)}
+        notices = {tuple(notice) for notice in json.loads(sent)}
         queue, changed = SessionQueue(next(iter(known.values()))[6]), False
         for ts, cmd_id, copy in sorted((copy[1], int(cmd_id), copy) for cmd_id, copy in known.items()):
             for row in queue.apply(cmd_id, ts, *copy[2:6]):
                 notice = row[_AT["token_id"]], row[_AT["reason"]]
-                if row[0] == "notify" and notice not in sent:
-                    sent.add(notice)
-                    out.append(("notice", key[0], key[1], version, notice[0], row[_AT["token_number"]], None, None, None,
+                if row[0] == "notify" and notice not in notices:
+                    notices.add(notice)
+                    out.append(("notice", clinic_id, day, version, notice[0], row[_AT["token_number"]], None, None, None,
                                 notice[1], pd.Timestamp(ts, unit="us", tz="UTC"), row[_AT["patient_cmd"]]))
                 changed |= row[0] == "applied" and cmd_id in new
         if changed:
             version += 1
-            out += _board_rows(key, queue, version)
-        state.update((json.dumps(known), json.dumps(sorted(sent)), version))
-    latest = max(copy[0] for copy in known.values()) // 1000
-    state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + 1)
+            out += _board_rows((clinic_id, day), queue, version)
+        commands, sent = json.dumps(known), json.dumps(sorted(notices))
+    return out, [commands, sent, version, max(copy[0] for copy in known.values()) // 1000]
+
+
+def _advance(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in what arrived for some clinics on one day, and close their sessions for which nothing arrived in time."""
+    sessions = json.loads(state.get[0]) if state.exists else {}
+    arrived = {}
+    if not state.hasTimedOut:
+        for frame in rows:
+            for clinic_id, *copy in zip(*(frame[name].tolist() for name in ["clinic_id", *_COPY])):
+                arrived.setdefault(clinic_id, []).append(copy)
+    now, out = state.getCurrentWatermarkMs(), []
+    for clinic_id, copies in arrived.items():
+        commands, sent, version, _ = sessions.get(str(clinic_id), ("{}", "[]", 0, 0))
+        if commands is None:
+            out += [("late", clinic_id, key[0], version, *[None] * 5, copy[3], pd.Timestamp(copy[2], unit="us", tz="UTC"),
+                     copy[0]) for copy in copies]
+            continue
+        events, kept = _take(clinic_id, key[0], copies, commands, sent, version)
+        sessions[str(clinic_id)] = [*kept[:3], max(kept[3], now) + 1]
+        out += events
+    for clinic_id, (commands, _, version, until) in sessions.items():
+        if commands is not None and until < now:
+            sessions[clinic_id] = [None, None, version, until]
+    state.update((json.dumps(sessions),))
+    open_until = [until for commands, _, _, until in sessions.values() if commands is not None]
+    if open_until:
+        state.setTimeoutTimestamp(max(min(open_until), now + 1))
     if out:
         yield _events(out)
 
 
 def _events(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame.from_records(rows, columns=[column.split()[0] for column in BOARD_DDL.split(", ")])
+    # As objects, large ids stay exact beside nulls.
+    events = pd.DataFrame(rows, columns=[column.split()[0] for column in BOARD_DDL.split(", ")], dtype=object)
+    return events.assign(at=pd.to_datetime(events["at"], utc=True))
 
 
 def queue_events(commands: DataFrame, clinics: DataFrame, keep: str = KEEP) -> DataFrame:
@@ -112,10 +134,11 @@ def queue_events(commands: DataFrame, clinics: DataFrame, keep: str = KEEP) -> D
     source = (commands.withWatermark("received_at", keep).join(c, "clinic_id")
               .withColumn("session_date", F.coalesce("session_date", local_date("ts", "timezone")))
               .filter(F.col("action").isin(*ACTIONS))
-              .select("clinic_id", "session_date", "received_at", "cmd_id", F.unix_micros("received_at").alias("received_us"),
+              .select(F.expr(f"clinic_id div {CLINICS_AT_ONCE}").alias("clinics"), "clinic_id", "session_date",
+                      "received_at", "cmd_id", F.unix_micros("received_at").alias("received_us"),
                       F.unix_micros("ts").alias("ts_us"), "action", "token_number", "seconds",
                       F.col("name").isNotNull().alias("has_name"), "seed"))
-    return source.groupBy("clinic_id", "session_date").applyInPandasWithState(
+    return source.groupBy("session_date", "clinics").applyInPandasWithState(
         _advance, BOARD_DDL, STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
 
 

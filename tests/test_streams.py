@@ -115,3 +115,21 @@ def test_closed_sessions_are_rebuilt_when_commands_still_arrive(spark, tmp_path)
     events = queue.read_events(spark, sink, rebuilt)
     assert {row.token_id for row in queue.current_board(events).collect()} == {2, 3}
     assert events.filter("kind = 'seen'").count() == 1
+
+
+def test_clinics_of_a_day_share_a_state_but_close_one_by_one(spark, tmp_path):
+    """Clinic 1 closes after a minute without commands, clinic 2 goes on.  Ids are too large for a double."""
+    folder, sink, big = str(tmp_path), str(tmp_path / "events"), 2**53
+    landed = [[command(big + 1, at(9), "open_session"), command(big + 3, at(9), "open_session", clinic_id=2)],
+              [command(big + 5, at(10), "add_patient", clinic_id=2)],
+              [command(big + 7, at(9, 2), "add_patient") | {"received_at": at(10)},
+               command(big + 9, at(10, 1), "add_patient", clinic_id=2) | {"received_at": at(10)}]]
+    for number, rows in enumerate(landed):
+        source = write_tables(spark, tmp_path / f"in{number}", commands=rows, clinics=[clinic(1), clinic(2)])
+        read_table(spark, source, "commands").write.mode("append").parquet(f"{folder}/landing")
+        run = queue.run_queue_stream(spark, f"{folder}/landing", read_table(spark, source, "clinics"), sink,
+                                     f"{folder}/checkpoint", keep="1 minute")
+    assert run.lastProgress.stateOperators[0].numRowsTotal == 1
+    events = spark.read.parquet(sink)
+    assert [row.patient_cmd for row in events.filter("kind = 'late'").collect()] == [big + 7]
+    assert {(row.clinic_id, row.token_id) for row in queue.current_board(events).collect()} == {(2, big + 5), (2, big + 9)}
