@@ -1,11 +1,13 @@
 """The trained models on documents that they did not learn from."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from frontdesk.llm import language_model
 from frontdesk.llm.additive_model import AdditiveModel
 from frontdesk.llm.language_model import score_texts, train
 from frontdesk.llm.quality_classifier import keep_good_documents, score_quality
@@ -85,3 +87,35 @@ def test_probabilities_after_a_word_add_up_to_one(spark):
         share = chances.pop(0)
         seen = sum(chances.values())
         assert math.isclose(seen + share * (1 - sum(parents[word] for word in chances)), 1)
+
+
+def test_words_spread_over_many_bins_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_COMMON_WORDS", 4)
+    rows = [(n, f"the w{n % 7} of the w{n % 3} and v{n}") for n in range(60)]
+
+    def scored():
+        return sorted(tuple(row)[:5] + (round(row.base_score, 6),) for row in
+                      score_texts(texts(spark, rows), F.col("doc_id") % 5 == 0).collect())
+
+    in_one_bin = scored()
+    monkeypatch.setattr(language_model, "BIN_BYTES", 300)
+    assert scored() == in_one_bin
+    model = train(texts(spark, rows).selectExpr("cast(text as binary) text"))
+    assert model.n_bins > 3
+    found = {(row.context, row.word): 10 ** row.chance for row in model.table().collect()}
+    parents = {word: chance for (context, word), chance in found.items() if context == 0}
+    assert math.isclose(sum(parents.values()) + model.unseen, 1)
+    for context in {context for context, _ in found} - {0}:
+        after = {word: chance for (before, word), chance in found.items() if before == context and word}
+        left = found[context, 0] * (1 - sum(parents[word] for word in after))
+        assert math.isclose(sum(after.values()) + left, 1)
+
+
+def test_language_model_leaves_no_tables_behind(spark):
+    def stored():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names}
+
+    before = stored()
+    assert score_texts(texts(spark), F.col("doc_id") == 7).count() == len(ODD_TEXTS)
+    assert stored() == before
