@@ -73,7 +73,9 @@ def replay_effects(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def patient_of_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every add command with a name: its patient id (per phone, the earliest add), name and phone."""
-    adds = dedupe_commands(read_table(spark, data_dir, "commands")).filter(
+    # Joins on the command would add this condition to one of the two uses below only, and the log would be deduplicated twice.
+    commands = read_table(spark, data_dir, "commands").filter(F.col("cmd_id").isNotNull())
+    adds = dedupe_commands(commands).filter(
         (F.col("action") == "add_patient") & F.col("name").isNotNull())
     first = adds.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
         F.min_by("cmd_id", F.struct("ts", "cmd_id")).alias("pid"))

@@ -163,3 +163,15 @@ def test_spark_replay_equals_one_process_replay(spark, sf001):
     a = got.fillna(-1).groupby(key).size().sort_index()
     b = exp.fillna(-1).groupby(key).size().sort_index()
     assert a.equals(b)
+
+
+def test_finding_the_patients_of_messages_reads_the_command_log_once(spark, sf001, capsys):
+    """Patients and the first command of each phone come from one deduplicated log, also in a join on the command."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows what is shared only after it ran
+    try:
+        notices = spark.range(5).withColumnRenamed("id", "patient_cmd")
+        notices.join(queue_jobs.patient_of_add(spark, sf001), "patient_cmd").filter("phone is not null").explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
